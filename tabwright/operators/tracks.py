@@ -68,7 +68,11 @@ def running_sum(
     include_current: bool = True,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the rows of the same key up to this one
-    (``include_current``) or strictly before it. NULL values count as 0."""
+    (``include_current``) or strictly before it. NULL values count as 0.
+
+    ``order`` must be a total order (such as the ``seq`` of :func:`sequence_track`); with
+    ties the rows frame may order tied rows differently from another window.
+    """
     keys, order = list(keys), list(order)
     v = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
     totals = df.groupBy(*keys, bucket).agg(F.sum(v).alias("__t"))
