@@ -7,7 +7,7 @@ table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,16 +76,20 @@ def _write_documents(docs: DataFrame, path: str) -> None:
     docs.select("doc").write.option("maxRecordsPerFile", 1).text(path)
 
 
-def write_json_arrays(df: DataFrame, path: str, order_by: str, rows_per_file: int) -> None:
-    """Write ``df`` as JSON array documents of at most ``rows_per_file`` objects, each file
-    in ``order_by`` order. Numbers stay JSON numbers and NULL is written as ``null``.
+def write_json_arrays(
+    df: DataFrame, path: str, order_by: str, rows_per_file: int, fields=None
+) -> None:
+    """Write JSON array documents of at most ``rows_per_file`` objects, each file in
+    ``order_by`` order. Objects hold ``fields`` (default: every column); numbers stay JSON
+    numbers and NULL is written as ``null``.
 
-    Rows are range-partitioned and sorted on ``order_by``; each partition is cut into
-    shards of ``rows_per_file`` consecutive rows, and a shard is gathered into one text
+    Rows are numbered in ``order_by`` order without a single-partition sort, cut into
+    shards of ``rows_per_file`` consecutive rows, and each shard is gathered into one text
     row, so memory per task is bounded by the shard size.
     """
+    fields = list(fields or df.columns)
     numbered = ordinal_by_sort(df, order_by, out="__ord", checkpoint=True)
-    obj = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    obj = F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"})
     shard = F.floor((F.col("__ord") - 1) / F.lit(rows_per_file))
     docs = numbered.groupBy(shard.alias("__shard")).agg(
         F.array_sort(F.collect_list(F.struct(F.col("__ord"), obj.alias("j")))).alias("__items")
@@ -141,6 +145,20 @@ def read_keyed_json(spark: SparkSession, path: str, fields: list[str], label: st
     return parsed.select(F.explode("m").alias(label, "r")).select(label, *[F.col("r")[f].alias(f) for f in fields])
 
 
+def with_file_order(df: DataFrame, out: str = "file_ordinal") -> DataFrame:
+    """Number rows 1, 2, 3, ... in the order they stand in their files (files by name).
+
+    Meant for small extracts read back from a CSV written as one file: the numbering is a
+    window over the whole input, which is only reasonable when the input is bounded.
+    """
+    tagged = df.withColumn("__file", F.input_file_name()).withColumn(
+        "__mid", F.monotonically_increasing_id()
+    )
+    return tagged.withColumn(
+        out, F.row_number().over(Window.orderBy("__file", "__mid")).cast("bigint")
+    ).drop("__file", "__mid")
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,
