@@ -44,18 +44,27 @@ def clean_records(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- ingest and quarantine
 
 
-def ingest_lines(lines: DataFrame, path: str) -> tuple[str, str]:
+def ingest_lines(lines: DataFrame, path: str, extra_partitions=()) -> tuple[str, str]:
     """Parse raw lines once and write typed records and rejected lines in the same pass,
     as the two partitions ``kind=record`` and ``kind=reject`` of one output. Returns the
-    paths of the typed table and of the rejects."""
+    paths of the typed table and of the rejects.
+
+    ``extra_partitions`` names further partition columns of ``lines`` (a stream's batch
+    id); the partitions a write produces then replace any earlier copy of themselves.
+    """
     parsed = bl.with_record(lines)
     is_record = F.col(REC).isNotNull()
-    parsed.select(
+    extra = list(extra_partitions)
+    writer = parsed.select(
         "line_no",
         F.when(~is_record, F.col("line")).alias("line"),
         *bl.typed_fields(),
+        *extra,
         F.when(is_record, F.lit("record")).otherwise(F.lit("reject")).alias("kind"),
-    ).write.partitionBy("kind").parquet(path)
+    ).write.partitionBy("kind", *extra)
+    if extra:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
     return os.path.join(path, "kind=record"), os.path.join(path, "kind=reject")
 
 

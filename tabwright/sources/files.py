@@ -138,7 +138,7 @@ def read_keyed_json(spark: SparkSession, path: str, fields: list[str], label: st
     """Read keyed JSON files (each one object of label -> record, values as text) back into
     one row per label."""
     record = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    whole = spark.read.option("wholetext", "true").text(path)
+    whole = spark.read.text(path, wholetext=True)
     parsed = whole.select(
         F.from_json("value", T.MapType(T.StringType(), record), {"mode": "FAILFAST"}).alias("m")
     )

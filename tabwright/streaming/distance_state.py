@@ -1,0 +1,83 @@
+"""The per-aircraft state function of the flown-distance stream.
+
+It runs in Python workers through ``applyInPandasWithState``. The module registers itself
+to be pickled by value, so executors need numpy and pandas but not this package.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _haversine_np(lat1, lon1, lat2, lon2, radius):
+    p1, p2 = np.radians(lat1), np.radians(lat2)
+    h = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lon2 - lon1) / 2) ** 2
+    return 2 * radius * np.arcsin(np.sqrt(np.minimum(h, 1.0)))
+
+
+def _track_length(t, lat, lon, radius):
+    if len(t) < 2:
+        return 0.0
+    return float(_haversine_np(lat[:-1], lon[:-1], lat[1:], lon[1:], radius).sum())
+
+
+def distance_state_fn(max_delay_ms: int, radius: float):
+    """The per-aircraft state function. New fixes join the pending ones; fixes older than
+    (watermark - ``max_delay_ms``) can no longer be preceded by a counted report, so they
+    are folded into the settled total in track order. The state holds only the last hour
+    or so of fixes, however long the aircraft flies."""
+
+    def fold(key, batches, state):
+        (icao,) = key
+        if state.exists:
+            n, km, last_t, last_lat, last_lon, pt, plat, plon = state.get
+            pt, plat, plon = list(pt or []), list(plat or []), list(plon or [])
+        else:
+            n, km, last_t, last_lat, last_lon, pt, plat, plon = 0, 0.0, None, None, None, [], [], []
+        fresh = False
+        if not state.hasTimedOut:
+            for pdf in batches:
+                if len(pdf):
+                    fresh = True
+                    pt.extend(pdf["pos_time"].astype("int64").tolist())
+                    plat.extend(pdf["lat"].astype("float64").tolist())
+                    plon.extend(pdf["lon"].astype("float64").tolist())
+        t = np.asarray(pt, dtype="int64")
+        la = np.asarray(plat, dtype="float64")
+        lo = np.asarray(plon, dtype="float64")
+        order = np.lexsort((lo, la, t))
+        t, la, lo = t[order], la[order], lo[order]
+        cut = state.getCurrentWatermarkMs() - max_delay_ms
+        settle = t < cut
+        if settle.any():
+            st, sla, slo = t[settle], la[settle], lo[settle]
+            if last_t is not None:
+                st = np.concatenate([[last_t], st])
+                sla = np.concatenate([[last_lat], sla])
+                slo = np.concatenate([[last_lon], slo])
+                n -= 1
+            km += _track_length(st, sla, slo, radius)
+            n += len(st)
+            last_t, last_lat, last_lon = int(st[-1]), float(sla[-1]), float(slo[-1])
+            t, la, lo = t[~settle], la[~settle], lo[~settle]
+        state.update((n, km, last_t, last_lat, last_lon, t.tolist(), la.tolist(), lo.tolist()))
+        if len(t):
+            state.setTimeoutTimestamp(int(t.max()) + max_delay_ms + 1)
+        if fresh:
+            total_n = n + len(t)
+            total_km = km
+            if len(t):
+                if last_t is not None:
+                    total_km += float(_haversine_np(last_lat, last_lon, la[0], lo[0], radius))
+                total_km += _track_length(t, la, lo, radius)
+            yield pd.DataFrame(
+                {"icao": [icao], "positions": [total_n], "legs": [total_n - 1], "distance_km": [total_km]}
+            )
+
+    return fold
