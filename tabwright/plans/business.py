@@ -132,6 +132,15 @@ def rating_card_correlation(
     )
 
 
+RATING_CARD_CORRELATION_SQL = f"""
+SELECT CASE WHEN count(*) >= 2 AND stddev_samp(avg_stars) > 0 AND stddev_samp(card_accepting_proportion) > 0
+            THEN covar_samp(avg_stars, card_accepting_proportion)
+                 / (stddev_samp(avg_stars) * stddev_samp(card_accepting_proportion)) END AS r,
+       count(*) AS pairs
+FROM ({TOP_CITIES_SQL}) WHERE avg_stars IS NOT NULL AND card_accepting_proportion IS NOT NULL
+"""
+
+
 # ---------------------------------------------------------------- service segments
 
 

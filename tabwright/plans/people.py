@@ -120,3 +120,35 @@ def people_changes_snapshot(
     return write_snapshot(
         with_homeworld_set(step, planets, *renamed), os.path.join(out, "4_update")
     )
+
+
+_PEOPLE_COLS = "person_id, fname, lname, age, homeworld"
+
+INSERT_PEOPLE_ROWS_SQL = f"""
+SELECT {_PEOPLE_COLS} FROM people
+UNION ALL SELECT NULL, 'Felix', 'Gaeta', 28, NULL
+"""
+
+INSERT_PERSON_WITH_PLANET_SQL = f"""
+SELECT {_PEOPLE_COLS} FROM people
+UNION ALL SELECT NULL, 'Anastasia', 'Dualla', NULL,
+                 (SELECT planet_id FROM planets WHERE lower(name) = lower('Sagittaron'))
+"""
+
+UPDATE_HOMEWORLD_BY_NAME_SQL = """
+SELECT person_id, fname, lname, age,
+       CASE WHEN lower(fname) = lower('Gaius') AND lower(lname) = lower('Baltar')
+            THEN (SELECT planet_id FROM planets WHERE lower(name) = lower('Caprica'))
+            ELSE homeworld END AS homeworld
+FROM people
+"""
+
+PEOPLE_CHANGES_SNAPSHOT_SQL = f"""
+WITH added AS ({INSERT_PERSON_WITH_PLANET_SQL} UNION ALL SELECT NULL, 'Felix', 'Gaeta', 28, NULL),
+kept AS (SELECT * FROM added WHERE homeworld IS NOT NULL)
+SELECT person_id, fname, lname, age,
+       CASE WHEN lower(fname) = lower('Gaius') AND lower(lname) = lower('Baltar')
+            THEN (SELECT planet_id FROM planets WHERE lower(name) = lower('Caprica'))
+            ELSE homeworld END AS homeworld
+FROM kept
+"""
