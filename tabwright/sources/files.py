@@ -26,6 +26,9 @@ _CSV_WRITE = {
     "nullValue": "",
     "encoding": "UTF-8",
 }
+# On reading, an unquoted empty field is NULL and a quoted one ("") the empty text. The
+# reader turns any field equal to ``nullValue`` into NULL, so it gets a marker that text
+# does not hold (U+0000) instead of the empty text, which would fold "" into NULL.
 _CSV_READ = {
     "header": "true",
     "quote": '"',
@@ -33,7 +36,7 @@ _CSV_READ = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "encoding": "UTF-8",
 }
 
