@@ -3,8 +3,8 @@ downsampled tracks, hourly traffic, and stand-in random-walk series built from t
 
 One aircraft may hold a large share of all reports (one circles all week), so no step
 puts a whole aircraft into one task: per-aircraft order is worked out inside (aircraft,
-hour-of-fix) groups and stitched across hours through a small per-hour table
-(``tabwright.operators.tracks``). Totals per aircraft are plain aggregations, which
+time slice) groups of bounded size and stitched across slices through a small per-slice
+table (``tabwright.operators.tracks``). Totals per aircraft are plain aggregations, which
 combine partial results before the shuffle.
 """
 
@@ -23,26 +23,49 @@ from tabwright.sources.schemas import POSITION_REPORT
 KEYS = ["icao"]
 ORDER = ["pos_time", "lat", "lon"]
 HOUR_MS = 3_600_000
+# Reports per slice of an aircraft's track: the largest group a window sorts in one task.
+ROWS_PER_BUCKET = 100_000
 
 
 def positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "aircraft_positions")
 
 
-def usable(df: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
-    """Positions with a fix time and both coordinates, with the fix-time bucket that splits
-    each aircraft's track into bounded groups. Nothing else is filtered: fixes at (0, 0)
-    and repeated reports count, and icao is compared exactly."""
-    return df.filter(
+def usable(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, min_bucket_ms: int = 1_000) -> DataFrame:
+    """Positions with a fix time and both coordinates, with ``__bucket``, the slice of its
+    aircraft's track that bounds each group of rows. Nothing else is filtered: fixes at
+    (0, 0) and repeated reports count, and icao is compared exactly.
+
+    Bucket widths are set per aircraft from its report count and time span, so that a
+    bucket holds about ``rows_per_bucket`` reports: an aircraft holding a third of all rows
+    is cut into many narrow slices, while a short track stays in one. The per-aircraft
+    table has one row per aircraft (ICAO codes are 24-bit, so it is bounded), and the
+    width is constant per aircraft, so buckets never decrease along its track.
+    """
+    kept = df.filter(
         F.col("pos_time").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    ).withColumn("__bucket", F.floor(F.col("pos_time") / F.lit(bucket_ms)))
+    )
+    spans = kept.groupBy("icao").agg(
+        F.count(F.lit(1)).alias("__n"),
+        (F.max("pos_time") - F.min("pos_time") + 1).alias("__span"),
+    )
+    width = F.greatest(
+        F.lit(min_bucket_ms).cast("bigint"),
+        F.ceil(F.col("__span") * F.lit(rows_per_bucket) / F.col("__n")).cast("bigint"),
+    )
+    widths = spans.select("icao", width.alias("__width"))
+    return (
+        kept.join(widths, "icao")
+        .withColumn("__bucket", F.floor(F.col("pos_time") / F.col("__width")))
+        .drop("__width")
+    )
 
 
-def tracked(df: DataFrame, bucket_ms: int = HOUR_MS, radius: float = EARTH_RADIUS_KM) -> DataFrame:
+def tracked(df: DataFrame, radius: float = EARTH_RADIUS_KM, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Usable positions in track order (pos_time, then lat, then lon) with ``seq`` from 1
     per aircraft, the next position, and ``leg_km``, the length of the leg starting here
     (NULL at an aircraft's last position)."""
-    t = sequence_track(usable(df, bucket_ms), KEYS, ORDER, "__bucket", carry=ORDER)
+    t = sequence_track(usable(df, rows_per_bucket), KEYS, ORDER, "__bucket", carry=ORDER)
     return t.withColumn(
         "leg_km",
         F.when(
@@ -66,10 +89,12 @@ SELECT pos_id, icao, f_seen, pos_time, lat, lon FROM aircraft_positions
 """
 
 
-def aircraft_legs(spark: SparkSession, tables_dir: str, radius: float = EARTH_RADIUS_KM) -> DataFrame:
+def aircraft_legs(
+    spark: SparkSession, tables_dir: str, radius: float = EARTH_RADIUS_KM, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
     """One row per leg between consecutive usable positions of an aircraft, with its
     great-circle length."""
-    t = tracked(positions(spark, tables_dir), radius=radius)
+    t = tracked(positions(spark, tables_dir), radius, rows_per_bucket)
     return t.filter(F.col("leg_km").isNotNull()).select(
         "icao",
         F.col("seq").alias("leg_no"),
@@ -98,10 +123,12 @@ FROM p a JOIN p b ON a.icao = b.icao AND b.seq = a.seq + 1
 """
 
 
-def aircraft_distance(spark: SparkSession, tables_dir: str, radius: float = EARTH_RADIUS_KM) -> DataFrame:
+def aircraft_distance(
+    spark: SparkSession, tables_dir: str, radius: float = EARTH_RADIUS_KM, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
     """Total great-circle distance per aircraft over the legs between consecutive usable
     positions: positions, legs = positions - 1, distance_km (0 for one position)."""
-    t = tracked(positions(spark, tables_dir), radius=radius)
+    t = tracked(positions(spark, tables_dir), radius, rows_per_bucket)
     return t.groupBy("icao").agg(
         F.count(F.lit(1)).alias("positions"),
         (F.count(F.lit(1)) - 1).alias("legs"),
@@ -119,11 +146,11 @@ FROM p GROUP BY p.icao
 
 
 def aircraft_cumulative_distance(
-    spark: SparkSession, tables_dir: str, radius: float = EARTH_RADIUS_KM
+    spark: SparkSession, tables_dir: str, radius: float = EARTH_RADIUS_KM, rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:
     """Distance flown so far at every usable position: the sum of the legs ending at or
     before it (0 at the first position)."""
-    t = tracked(positions(spark, tables_dir), radius=radius)
+    t = tracked(positions(spark, tables_dir), radius, rows_per_bucket)
     # Order by the assigned seq: repeated reports tie on (pos_time, lat, lon), and the sum
     # must follow the same order as the numbering.
     c = running_sum(t, KEYS, ["seq"], "__bucket", "leg_km", "cumulative_km", include_current=False)
@@ -139,10 +166,12 @@ FROM p LEFT JOIN legs ON p.icao = legs.icao AND p.seq = legs.seq
 """
 
 
-def aircraft_track_downsample(spark: SparkSession, tables_dir: str, size: int = 100) -> DataFrame:
+def aircraft_track_downsample(
+    spark: SparkSession, tables_dir: str, size: int = 100, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
     """Each aircraft's track in blocks of ``size`` consecutive positions (the last may be
     shorter): positions, time span, mean place and spread per block."""
-    t = sequence_track(usable(positions(spark, tables_dir)), KEYS, ORDER, "__bucket")
+    t = sequence_track(usable(positions(spark, tables_dir), rows_per_bucket), KEYS, ORDER, "__bucket")
     lat, lon = F.col("lat").cast("double"), F.col("lon").cast("double")
     return block_summary(
         t,
@@ -186,14 +215,14 @@ def validation_reason():
 
 def aircraft_position_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check position reports and quarantine the failing ones with their first failed rule.
-    Valid rows are written unchanged to a clean table and failing rows with their reason to
-    a quarantine table; returns the quarantine's (pos_id, reason)."""
+    One pass writes valid rows unchanged to ``kind=clean`` and failing rows with their
+    reason to ``kind=quarantine``; returns the quarantine's (pos_id, reason)."""
     out = fresh_dir(spark, "aircraft_position_validation")
-    checked = positions(spark, tables_dir).withColumn("reason", validation_reason())
-    checked.filter(F.col("reason").isNull()).drop("reason").write.parquet(os.path.join(out, "clean"))
-    quarantine = os.path.join(out, "quarantine")
-    checked.filter(F.col("reason").isNotNull()).write.parquet(quarantine)
-    return spark.read.parquet(quarantine).select("pos_id", "reason")
+    reason = validation_reason()
+    positions(spark, tables_dir).withColumn("reason", reason).withColumn(
+        "kind", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    ).write.partitionBy("kind").parquet(out)
+    return spark.read.parquet(os.path.join(out, "kind=quarantine")).select("pos_id", "reason")
 
 
 AIRCRAFT_POSITION_VALIDATION_SQL = """
@@ -256,14 +285,20 @@ def distinct_aircraft_per_hour_approx(
 # ---------------------------------------------------------------- stand-in series
 
 
-def track_series(df: DataFrame, start: float = 15.0, lo: float = 0.0, hi: float = 24.0) -> DataFrame:
+def track_series(
+    df: DataFrame,
+    start: float = 15.0,
+    lo: float = 0.0,
+    hi: float = 24.0,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
     """One series per aircraft: sample i is its i-th usable position and its step is the
     latitude. ``level`` = start + sum of steps 1..i; ``x`` spreads the n samples evenly over
     [lo, hi] (lo when n = 1); ``n`` is the series length."""
-    t = sequence_track(usable(df), KEYS, ORDER, "__bucket")
+    t = sequence_track(usable(df, rows_per_bucket), KEYS, ORDER, "__bucket")
     t = t.withColumn("step", F.col("lat").cast("double"))
     t = running_sum(t, KEYS, ["seq"], "__bucket", "step", "__cum", include_current=True)
-    sizes = usable(df).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
+    sizes = usable(df, rows_per_bucket).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
     t = t.join(sizes, KEYS)
     x = F.when(
         F.col("n") > 1,
@@ -302,11 +337,16 @@ def series_blocks(series: DataFrame, size: int = 100, lo: float = 0.0, hi: float
 
 
 def series_summary(
-    spark: SparkSession, tables_dir: str, start: float = 15.0, size: int = 100
+    spark: SparkSession,
+    tables_dir: str,
+    start: float = 15.0,
+    size: int = 100,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Summarise each aircraft's stand-in random walk: running level from ``start``, an even
     axis from 0 to 24, and blocks of ``size`` samples."""
-    return series_blocks(track_series(positions(spark, tables_dir), start), size)
+    series = track_series(positions(spark, tables_dir), start, rows_per_bucket=rows_per_bucket)
+    return series_blocks(series, size)
 
 
 SERIES_SUMMARY_SQL = f"""
@@ -329,11 +369,13 @@ def series_envelope(
     x_max: float = 30.0,
     points: int = 50,
     slopes: tuple = (2.3, 1.2),
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """The made-up straight-line envelope drawn beside each series' blocks (not a
     forecast): from the first block's mean m0 and range r0, at ``points`` x values spread
     over [0, x_max], upper = m0 + r0 + slope_up x and lower = m0 - r0 + slope_down x."""
-    first = series_blocks(track_series(positions(spark, tables_dir), start), size).filter(
+    series = track_series(positions(spark, tables_dir), start, rows_per_bucket=rows_per_bucket)
+    first = series_blocks(series, size).filter(
         F.col("block_no") == 1
     )
     pts = first.select(

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -255,36 +254,25 @@ def business_ratings_job(
     and report their rating-card correlation and the star statistics per service segment
     (means, ANOVA, description and box statistics). Returns the top cities as written.
 
-    The job reads only six columns; they are persisted once, since six reports are drawn
-    from them.
+    Each report reads only the columns it needs from Parquet (the correlation reads the
+    written top cities), so nothing large is cached between them.
     """
     out = fresh_dir(spark, "business_ratings_job")
-    base = listing(spark, tables_dir, declared=True).select(
-        "business_id",
-        "city",
-        "stars",
-        "review_count",
-        "restaurants_delivery",
-        "restaurants_take_out",
-        "business_accepts_credit_cards",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cities = top_cities_of(base, min_reviews, k)
-        cities_path = os.path.join(out, "top_cities")
-        cities.write.parquet(cities_path)
-        result = spark.read.parquet(cities_path)
-        write_report(
-            stats.pearson(result, "avg_stars", "card_accepting_proportion"),
-            out,
-            "rating_card_correlation",
-        )
-        seg = segmented(base)
-        write_report(segment_means_of(base), out, "service_segment_means")
-        write_report(stats.one_way_anova(seg, "segment", "stars"), out, "service_segment_anova")
-        write_report(stats.describe_by(seg, ["segment"], "stars"), out, "service_segment_describe")
-        write_report(stats.box_summary(seg, ["segment"], "stars"), out, "service_segment_box")
-    finally:
-        base.unpersist()
+    base = listing(spark, tables_dir, declared=True)
+    cities = top_cities_of(base, min_reviews, k)
+    cities_path = os.path.join(out, "top_cities")
+    cities.write.parquet(cities_path)
+    result = spark.read.parquet(cities_path)
+    write_report(
+        stats.pearson(result, "avg_stars", "card_accepting_proportion"),
+        out,
+        "rating_card_correlation",
+    )
+    seg = segmented(base)
+    write_report(segment_means_of(base), out, "service_segment_means")
+    write_report(stats.one_way_anova(seg, "segment", "stars"), out, "service_segment_anova")
+    write_report(stats.describe_by(seg, ["segment"], "stars"), out, "service_segment_describe")
+    write_report(stats.box_summary(seg, ["segment"], "stars"), out, "service_segment_box")
     return result
 
 

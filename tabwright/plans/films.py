@@ -71,7 +71,11 @@ def avg_cost_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         _film(spark, tables_dir)
         .groupBy("rating")
-        .agg(F.avg("replacement_cost").cast("double").alias("avg_cost"))
+        .agg(
+            # The decimal sum is exact; dividing it as a double avoids the six-place
+            # rounding of a decimal average.
+            (F.sum("replacement_cost").cast("double") / F.count("replacement_cost")).alias("avg_cost")
+        )
         .select("avg_cost", "rating")
         .orderBy(F.col("avg_cost").desc(), F.col("rating"))
     )

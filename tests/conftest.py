@@ -45,13 +45,27 @@ def duck_for(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+class Approx(float):
+    """A double compared with a relative tolerance of 1e-9 (absolute 1e-9 near zero), so
+    sums taken in another order still compare equal."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __hash__(self):
+        return 0
+
+    def __repr__(self):
+        return f"{float(self):.6g}"
+
+
 def normalize(value):
-    """Comparable form of a result value: doubles rounded, decimals as doubles, rows and
-    maps as sorted tuples, timestamps without their zone."""
+    """Comparable form of a result value: doubles compared with a tolerance, decimals as
+    doubles, rows and maps as sorted tuples, timestamps without their zone."""
     if isinstance(value, float):
-        return "nan" if math.isnan(value) else round(value, 6)
+        return "nan" if math.isnan(value) else Approx(value)
     if isinstance(value, Decimal):
-        return round(float(value), 6)
+        return Approx(float(value))
     if hasattr(value, "asDict"):
         return tuple(normalize(v) for v in value)
     if isinstance(value, dict):

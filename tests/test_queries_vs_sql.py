@@ -98,3 +98,22 @@ def test_sorted_queries_keep_their_order(spark, data_root):
     assert costs == sorted(costs, reverse=True)
     counts = [r.num_births for r in births.births_by_state(spark, tables).collect()]
     assert counts == sorted(counts, reverse=True)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (aircraft.aircraft_distance, aircraft.AIRCRAFT_DISTANCE_SQL),
+        (aircraft.aircraft_legs, aircraft.AIRCRAFT_LEGS_SQL),
+        (aircraft.aircraft_cumulative_distance, aircraft.AIRCRAFT_CUMULATIVE_DISTANCE_SQL),
+        (aircraft.aircraft_track_downsample, aircraft.AIRCRAFT_TRACK_DOWNSAMPLE_SQL),
+        (aircraft.series_summary, aircraft.SERIES_SUMMARY_SQL),
+        (aircraft.series_envelope, aircraft.SERIES_ENVELOPE_SQL),
+    ],
+    ids=["distance", "legs", "cumulative", "downsample", "series", "envelope"],
+)
+def test_tracks_cut_into_many_slices_give_the_same_rows(spark, data_root, ducks, job, sql):
+    # Twenty reports per slice cut the circling aircraft's week into hundreds of slices.
+    tables = os.path.join(data_root, "sf0.001")
+    got = bag(job(spark, tables, rows_per_bucket=20).collect())
+    assert got == bag(ducks["sf0.001"].execute(sql).fetchall())
