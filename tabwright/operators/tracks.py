@@ -30,15 +30,24 @@ def sequence_track(
 
     ``order`` must be a total order within a key for the result to be deterministic, and
     ``bucket`` must not decrease along it.
+
+    Rows are shuffled once, by (key, bucket), for the window inside each bucket. The first
+    row of each bucket comes from that same window, and the per-bucket counts from a hash
+    aggregation, so no step sorts the raw rows for an aggregate. The per-bucket table (one
+    row per non-empty bucket) is ordered per key to carry the count of earlier rows and
+    the next bucket's first row across the border.
     """
     keys, order, carry = list(keys), list(order), list(carry)
-    fields = order + [c for c in carry if c not in order]
-    per_bucket = df.groupBy(*keys, bucket).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.min(F.struct(*[F.col(c) for c in fields])).alias("__head"),
+    wb = Window.partitionBy(*keys, bucket).orderBy(*order)
+    ranked = df.withColumn("__rn", F.row_number().over(wb))
+    for c in carry:
+        ranked = ranked.withColumn("__lead_" + c, F.lead(c).over(wb))
+    counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("__n"))
+    heads = ranked.filter(F.col("__rn") == 1).select(
+        *keys, bucket, F.struct(*[F.col(c) for c in carry]).alias("__head")
     )
     wk = Window.partitionBy(*keys).orderBy(bucket)
-    per_bucket = per_bucket.select(
+    per_bucket = counts.join(heads, keys + [bucket]).select(
         *keys,
         bucket,
         F.coalesce(
@@ -46,16 +55,15 @@ def sequence_track(
         ).alias("__before"),
         F.lead("__head").over(wk).alias("__next_head"),
     )
-    wb = Window.partitionBy(*keys, bucket).orderBy(*order)
-    out = df.join(per_bucket, keys + [bucket]).withColumn(
-        seq, (F.col("__before") + F.row_number().over(wb)).cast("bigint")
+    out = ranked.join(per_bucket, keys + [bucket]).withColumn(
+        seq, (F.col("__before") + F.col("__rn")).cast("bigint")
     )
     for c in carry:
         out = out.withColumn(
             next_prefix + c,
-            F.coalesce(F.lead(c).over(wb), F.col("__next_head").getField(c)),
+            F.coalesce(F.col("__lead_" + c), F.col("__next_head").getField(c)),
         )
-    return out.drop("__before", "__next_head")
+    return out.drop("__before", "__next_head", "__rn", *["__lead_" + c for c in carry])
 
 
 def running_sum(

@@ -240,20 +240,14 @@ SELECT pos_id, reason FROM (
 def aircraft_position_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep one copy of each report heard more than once: rows equal in icao, f_seen,
     pos_time, lat and lon (NULL equal to NULL) are the same report, and the one with the
-    smallest pos_id is kept. ``min`` over a struct led by pos_id picks it with a partial
-    aggregation, so repeated reports are merged before the shuffle."""
+    smallest pos_id is kept. ``min`` and ``min_by`` keep fixed-width buffers, so the
+    aggregation is hash-based and merges repeated reports before the shuffle."""
     report = ["icao", "f_seen", "pos_time", "lat", "lon"]
     kept = positions(spark, tables_dir).groupBy(*report).agg(
-        F.min(F.struct("pos_id", "received_at")).alias("__first")
-    )
-    return kept.select(
-        F.col("__first.pos_id").alias("pos_id"),
-        "icao",
-        "pos_time",
-        "lat",
-        "lon",
-        F.col("__first.received_at").alias("received_at"),
+        F.min("pos_id").alias("pos_id"),
+        F.min_by("received_at", "pos_id").alias("received_at"),
     )
+    return kept.select("pos_id", "icao", "pos_time", "lat", "lon", "received_at")
 
 
 AIRCRAFT_POSITION_DEDUP_SQL = """
