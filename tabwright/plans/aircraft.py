@@ -123,6 +123,45 @@ FROM p a JOIN p b ON a.icao = b.icao AND b.seq = a.seq + 1
 """
 
 
+def aircraft_leg_speeds(
+    spark: SparkSession,
+    tables_dir: str,
+    max_kmh: float = 1200.0,
+    radius: float = EARTH_RADIUS_KM,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Implied ground speed of every leg: its great-circle length over the time between its
+    fixes. A leg is flagged ``implausible`` when that speed exceeds ``max_kmh`` or when the
+    aircraft moves without time passing; such legs point at bad fixes or mixed-up codes.
+    ``speed_kmh`` is NULL for a leg of zero duration."""
+    t = tracked(positions(spark, tables_dir), radius, rows_per_bucket)
+    hours = (F.col("next_pos_time") - F.col("pos_time")) / F.lit(float(HOUR_MS))
+    speed = F.when(hours > 0, F.col("leg_km") / hours)
+    implausible = F.coalesce(speed > max_kmh, (hours == 0) & (F.col("leg_km") > 0))
+    return t.filter(F.col("leg_km").isNotNull()).select(
+        "icao",
+        F.col("seq").alias("leg_no"),
+        F.col("pos_time").alias("from_time"),
+        F.col("next_pos_time").alias("to_time"),
+        F.col("leg_km").alias("distance_km"),
+        speed.alias("speed_kmh"),
+        implausible.alias("implausible"),
+    )
+
+
+
+
+_LEG_SPEEDS_TEMPLATE = """
+SELECT icao, leg_no, from_time, to_time, distance_km,
+       CASE WHEN to_time > from_time THEN distance_km / ((to_time - from_time) / 3600000.0) END AS speed_kmh,
+       coalesce(CASE WHEN to_time > from_time THEN distance_km / ((to_time - from_time) / 3600000.0) END > 1200,
+                to_time = from_time AND distance_km > 0) AS implausible
+FROM ({legs})
+"""
+
+AIRCRAFT_LEG_SPEEDS_SQL = _LEG_SPEEDS_TEMPLATE.format(legs=AIRCRAFT_LEGS_SQL)
+
+
 def aircraft_distance(
     spark: SparkSession, tables_dir: str, radius: float = EARTH_RADIUS_KM, rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:

@@ -38,3 +38,31 @@ BIRTHS_BY_STATE_SQL = """
 SELECT state, count(*) AS num_births FROM births WHERE state IS NOT NULL
 GROUP BY state ORDER BY num_births DESC
 """
+
+
+def births_weight_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and birth year: births, how many have a weight, mean and sample standard
+    deviation of the weight in pounds, mean mother's age and the share of boys. Records
+    without a state are left out, as in the state counts."""
+    w = F.col("weight_pounds")
+    return (
+        read_table(spark, tables_dir, "births")
+        .filter(F.col("state").isNotNull())
+        .groupBy("state", "birth_year")
+        .agg(
+            F.count(F.lit(1)).alias("births"),
+            F.count(w).alias("weighed"),
+            F.avg(w).alias("mean_weight_pounds"),
+            F.stddev_samp(w).alias("stddev_weight_pounds"),
+            F.avg("mother_age").alias("mean_mother_age"),
+            F.avg(F.col("is_male").cast("double")).alias("male_share"),
+        )
+    )
+
+
+BIRTHS_WEIGHT_BY_STATE_SQL = """
+SELECT state, birth_year, count(*) AS births, count(weight_pounds) AS weighed,
+       avg(weight_pounds) AS mean_weight_pounds, stddev_samp(weight_pounds) AS stddev_weight_pounds,
+       avg(mother_age) AS mean_mother_age, avg(CAST(is_male AS DOUBLE)) AS male_share
+FROM births WHERE state IS NOT NULL GROUP BY state, birth_year
+"""

@@ -16,6 +16,7 @@ CASES = [
     (aircraft.aircraft_position_load, aircraft.AIRCRAFT_POSITION_LOAD_SQL),
     (aircraft.aircraft_distance, aircraft.AIRCRAFT_DISTANCE_SQL),
     (aircraft.aircraft_legs, aircraft.AIRCRAFT_LEGS_SQL),
+    (aircraft.aircraft_leg_speeds, aircraft.AIRCRAFT_LEG_SPEEDS_SQL),
     (aircraft.aircraft_cumulative_distance, aircraft.AIRCRAFT_CUMULATIVE_DISTANCE_SQL),
     (aircraft.aircraft_track_downsample, aircraft.AIRCRAFT_TRACK_DOWNSAMPLE_SQL),
     (aircraft.aircraft_position_validation, aircraft.AIRCRAFT_POSITION_VALIDATION_SQL),
@@ -65,6 +66,7 @@ CASES = [
     (films.customers_in_district, films.CUSTOMERS_IN_DISTRICT_SQL),
     (films.films_of_actor, films.FILMS_OF_ACTOR_SQL),
     (births.births_by_state, births.BIRTHS_BY_STATE_SQL),
+    (births.births_weight_by_state, births.BIRTHS_WEIGHT_BY_STATE_SQL),
     (people.insert_people_rows, people.INSERT_PEOPLE_ROWS_SQL),
     (people.insert_person_with_planet, people.INSERT_PERSON_WITH_PLANET_SQL),
     (people.delete_people_without_homeworld, people.DELETE_PEOPLE_WITHOUT_HOMEWORLD_SQL),
