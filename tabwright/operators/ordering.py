@@ -43,7 +43,7 @@ def top_n_per_group(
 
 
 def with_ordinal(
-    df: DataFrame, order_col: str, out: str = "ordinal", bucket_width: int = 1 << 16
+    df: DataFrame, order_col: str, out: str = "ordinal", bucket_width: int = 1 << 20
 ) -> DataFrame:
     """Number rows 1, 2, 3, ... over the whole table in order of a unique integer column.
 
