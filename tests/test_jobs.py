@@ -21,9 +21,10 @@ def test_failed_lookup_keeps_earlier_snapshots(spark, data_root):
         people.people_changes_snapshot(spark, tables, renamed=("A", "B", "veltara"))
     runs = set(glob.glob(os.path.join(shared_dir(spark), "tabwright", "people_changes_snapshot", "*"))) - before
     assert len(runs) == 1
-    done = sorted(os.path.basename(p) for p in glob.glob(os.path.join(runs.pop(), "*")))
-    assert done[:3] == ["1_insert", "2_insert_with_lookup", "3_delete"]
-    assert "4_update" not in done or not os.path.exists(os.path.join(done[-1], "_SUCCESS"))
+    run = runs.pop()
+    for step in ("1_insert", "2_insert_with_lookup", "3_delete"):
+        assert os.path.exists(os.path.join(run, step, "_SUCCESS"))
+    assert not os.path.exists(os.path.join(run, "4_update", "_SUCCESS"))
 
 
 def test_lookup_of_a_present_planet_sets_the_homeworld(spark, data_root):
