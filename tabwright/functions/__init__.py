@@ -9,6 +9,7 @@ from tabwright.functions.jsonfields import (
     json_bool_flag,
     json_text_map,
     has_sentinel_value,
+    to_json_records,
 )
 from tabwright.functions.text import (
     equals_ignore_case,
@@ -25,6 +26,7 @@ __all__ = [
     "json_bool_flag",
     "json_text_map",
     "has_sentinel_value",
+    "to_json_records",
     "equals_ignore_case",
     "contains_in_order",
     "ordinal_label",

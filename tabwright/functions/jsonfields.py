@@ -71,3 +71,9 @@ def has_sentinel_value(record, sentinels: Iterable[str] = ("", "None")) -> Colum
     return F.exists(
         F.map_values(_col(record)), lambda v: F.coalesce(v.isin(values), F.lit(False))
     )
+
+
+def to_json_records(df_columns) -> Column:
+    """Every column of a row as one JSON object, NULL written as ``null`` and numbers kept
+    as numbers: ``to_json_records(df.columns)``."""
+    return F.to_json(F.struct(*[F.col(c) for c in df_columns]), {"ignoreNullFields": "false"})

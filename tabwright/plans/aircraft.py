@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.geo import EARTH_RADIUS_KM, haversine_km
+from tabwright.operators.series import envelope
 from tabwright.operators.tracks import block_summary, running_sum, sequence_track
 from tabwright.session import fresh_dir, read_table
 from tabwright.sources.schemas import POSITION_REPORT
@@ -408,20 +409,7 @@ def series_envelope(
     forecast): from the first block's mean m0 and range r0, at ``points`` x values spread
     over [0, x_max], upper = m0 + r0 + slope_up x and lower = m0 - r0 + slope_down x."""
     series = track_series(positions(spark, tables_dir), start, rows_per_bucket=rows_per_bucket)
-    first = series_blocks(series, size).filter(
-        F.col("block_no") == 1
-    )
-    pts = first.select(
-        *KEYS, "y_mean", "y_range", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
-    )
-    x = F.lit(x_max) * (F.col("point") - 1) / F.lit(max(points - 1, 1))
-    return pts.select(
-        *KEYS,
-        F.col("point").cast("int"),
-        x.alias("x"),
-        (F.col("y_mean") + F.col("y_range") + F.lit(slopes[0]) * x).alias("upper"),
-        (F.col("y_mean") - F.col("y_range") + F.lit(slopes[1]) * x).alias("lower"),
-    )
+    return envelope(series_blocks(series, size), KEYS, x_max, points, slopes)
 
 
 SERIES_ENVELOPE_SQL = f"""

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.text import list_contains_item
 from tabwright.operators import stats
 from tabwright.operators.ordering import top_n_per_group
+from tabwright.operators.relational import segment_by_flags
 from tabwright.plans.reports import write_report
 from tabwright.session import fresh_dir, read_table
 from tabwright.sources.schemas import BUSINESS_LISTING
@@ -143,22 +144,12 @@ FROM ({TOP_CITIES_SQL}) WHERE avg_stars IS NOT NULL AND card_accepting_proportio
 # ---------------------------------------------------------------- service segments
 
 
-def segment_of(delivery: Column, takeout: Column) -> Column:
-    """Service segment from the two flags; a NULL flag gives no segment (NULL)."""
-    return (
-        F.when(delivery & ~takeout, F.lit("delivery_only"))
-        .when(~delivery & takeout, F.lit("takeout_only"))
-        .when(delivery & takeout, F.lit("both"))
-        .when(~delivery & ~takeout, F.lit("neither"))
-    )
-
-
 def segmented(df: DataFrame) -> DataFrame:
-    """Businesses with a service segment: business_id, segment and stars as a double."""
-    seg = segment_of(F.col("restaurants_delivery"), F.col("restaurants_take_out"))
-    return df.select(
-        "business_id", seg.alias("segment"), F.col("stars").cast("double").alias("stars")
-    ).filter(F.col("segment").isNotNull())
+    """Businesses with a service segment: business_id, segment and stars as a double. A
+    business with either flag NULL is in no segment."""
+    return segment_by_flags(
+        df, "restaurants_delivery", "restaurants_take_out", SEGMENT_LABELS
+    ).select("business_id", "segment", F.col("stars").cast("double").alias("stars"))
 
 
 def service_segments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabwright.functions.jsonfields import json_bool_flag, json_number, json_text, json_text_map
+from tabwright.functions.jsonfields import json_number, json_text, json_text_map
 from tabwright.functions.text import ordinal_label
 from tabwright.operators import stats
 from tabwright.operators.ordering import first_n, last_n, with_ordinal
+from tabwright.operators.relational import extract_flags
 from tabwright.plans.reports import write_report
 from tabwright.session import fresh_dir, read_table
 from tabwright.sources import business_lines as bl
@@ -128,13 +129,12 @@ def business_flags_from_attributes(spark: SparkSession, tables_dir: str) -> Data
     """Lift the delivery, takeout and card attributes of raw records into nullable
     booleans: ``true``/``false`` in any case, as text or JSON boolean; anything else, an
     absent key or absent attributes give NULL."""
-    recs = bl.records(raw_lines(spark, tables_dir))
-    attrs = json_text_map(REC, "attributes")
-    return recs.select(
+    recs = bl.records(raw_lines(spark, tables_dir)).select(
         "line_no",
         json_text(REC, "business_id").alias("business_id"),
-        *[json_bool_flag(F.try_element_at(attrs, F.lit(k))).alias(c) for k, c in FLAG_KEYS],
+        json_text_map(REC, "attributes").alias("__attrs"),
     )
+    return extract_flags(recs, "__attrs", dict(FLAG_KEYS)).drop("__attrs")
 
 
 # ---------------------------------------------------------------- latest versions
