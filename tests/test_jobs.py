@@ -56,3 +56,42 @@ def test_ratings_job_writes_its_reports(spark, data_root):
         anova = json.loads(fh.readline())
     assert set(anova) == {"f_statistic", "df1", "df2", "p_value"}
     assert cities.count() <= 50
+
+
+def test_distinct_aircraft_per_hour_is_within_five_percent(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from tabwright.plans import aircraft
+
+    tables = os.path.join(data_root, "sf0.01")
+    approx = {r.hour_start: r.aircraft for r in aircraft.distinct_aircraft_per_hour_approx(spark, tables).collect()}
+    exact = {
+        r.h: r.n
+        for r in aircraft.positions(spark, tables)
+        .filter(F.col("pos_time").isNotNull())
+        .groupBy(aircraft.hour_start("pos_time").alias("h"))
+        .agg(F.countDistinct("icao").alias("n"))
+        .collect()
+    }
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[h] - exact[h]) <= 0.05 * exact[h] for h in exact)
+
+
+def test_approximate_quartiles_are_values_within_one_percent_of_ranks(spark, data_root):
+    from tabwright.plans import business
+
+    tables = os.path.join(data_root, "sf0.01")
+    values = {}
+    for r in business.listing(spark, tables).select("state", "review_count").collect():
+        if r.review_count is not None:
+            values.setdefault(r.state, []).append(r.review_count)
+    rows = business.review_count_box_approx(spark, tables).collect()
+    assert {r.state for r in rows} == set(values)
+    for r in rows:
+        vals = values[r.state]
+        n = len(vals)
+        assert r.n == n
+        for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            assert q in vals
+            assert sum(v <= q for v in vals) >= (p - 0.01) * n
+            assert sum(v >= q for v in vals) >= (1 - p - 0.01) * n
