@@ -28,24 +28,29 @@ def shared_dir(spark: SparkSession) -> str:
     on a cluster the setting is required, because a machine-local folder would be invisible
     to the other executors.
     """
+    context = _context(spark)
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        _ensure_checkpoint_dir(spark, configured)
+        if context is not None and not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured
-    current = spark.sparkContext.getCheckpointDir()
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current
-    if not spark.sparkContext.master.startswith("local"):
+    if context is None or not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="tabwright-")
     spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
+    context.setCheckpointDir(local)
     return local
 
 
-def _ensure_checkpoint_dir(spark: SparkSession, path: str) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+def _context(spark: SparkSession):
+    """The SparkContext behind a classic session; None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:
