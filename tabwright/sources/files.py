@@ -116,23 +116,22 @@ def write_keyed_json(
     df: DataFrame, path: str, label: str, order: str, rows_per_file: int
 ) -> None:
     """Write JSON objects mapping ``label`` to the row's other columns, at most
-    ``rows_per_file`` entries per file, in ``order`` (a numeric column) within a file."""
+    ``rows_per_file`` entries per file, in ``order`` (a 1-based ordinal) within a file.
+
+    Rows are cut into shards of consecutive ordinals; each shard becomes one map from
+    label to record, kept in ordinal order, which ``to_json`` renders as one object.
+    """
     fields = [c for c in df.columns if c not in (label, order)]
-    entry = F.concat(
-        F.to_json(F.array(F.col(label))).substr(F.lit(2), F.length(F.to_json(F.array(F.col(label)))) - 2),
-        F.lit(": "),
-        F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"}),
-    )
+    record = F.struct(*[F.col(c) for c in fields])
     shard = F.floor((F.col(order) - 1) / F.lit(rows_per_file))
     docs = df.groupBy(shard.alias("__shard")).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), entry.alias("e")))).alias("__items")
+        F.array_sort(
+            F.collect_list(F.struct(F.col(order).alias("o"), F.col(label).alias("k"), record.alias("v")))
+        ).alias("__items")
     )
+    entries = F.transform("__items", lambda e: F.struct(e["k"].alias("key"), e["v"].alias("value")))
     docs = docs.select(
-        F.concat(
-            F.lit("{\n"),
-            F.array_join(F.transform("__items", lambda s: s["e"]), ",\n"),
-            F.lit("\n}"),
-        ).alias("doc")
+        F.to_json(F.map_from_entries(entries), {"ignoreNullFields": "false"}).alias("doc")
     )
     _write_documents(docs, path)
 
@@ -154,7 +153,7 @@ def with_file_order(df: DataFrame, out: str = "file_ordinal") -> DataFrame:
     Meant for small extracts read back from a CSV written as one file: the numbering is a
     window over the whole input, which is only reasonable when the input is bounded.
     """
-    tagged = df.withColumn("__file", F.input_file_name()).withColumn(
+    tagged = df.withColumn("__file", F.col("_metadata.file_path")).withColumn(
         "__mid", F.monotonically_increasing_id()
     )
     return tagged.withColumn(
