@@ -18,7 +18,8 @@ def pearson(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Pearson r of ``x`` and ``y`` over complete pairs, with ``pairs`` = pairs used.
 
     r = sample covariance / product of sample standard deviations. It is NULL with fewer
-    than two pairs or a constant column (where ``corr`` would divide by zero).
+    than two pairs or a constant column (where ``corr`` would divide by zero). Without
+    ``by`` there is always one row; with ``by``, one row per group holding a complete pair.
     """
     xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
     pairs = df.select(*_cols(by), xs.alias("__x"), ys.alias("__y")).filter(
