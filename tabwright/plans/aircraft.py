@@ -76,12 +76,19 @@ def tracked(df: DataFrame, radius: float = EARTH_RADIUS_KM, rows_per_bucket: int
     )
 
 
-def aircraft_position_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def aircraft_position_load(
+    spark: SparkSession, tables_dir: str, output_files: int | None = None
+) -> DataFrame:
     """Read position reports by their declared schema (icao text, epoch-millisecond times
     as 64-bit integers, coordinates as 32-bit floats) and store them typed, unchanged: no
-    row dropped, merged or corrected. Returns the stored table."""
+    row dropped, merged or corrected. ``output_files`` repartitions the rows first to size
+    the stored files; by default the scan's partitioning is kept. Returns the stored
+    table."""
     out = os.path.join(fresh_dir(spark, "aircraft_position_load"), "positions")
-    read_table(spark, tables_dir, "aircraft_positions", POSITION_REPORT).write.parquet(out)
+    typed = read_table(spark, tables_dir, "aircraft_positions", POSITION_REPORT)
+    if output_files:
+        typed = typed.repartition(output_files)
+    typed.write.parquet(out)
     return spark.read.parquet(out)
 
 

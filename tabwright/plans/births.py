@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.session import read_table
+from tabwright.plans.reports import write_report
+from tabwright.session import fresh_dir, read_table
 
 log = logging.getLogger("tabwright")
 
@@ -27,8 +28,11 @@ def births_by_state(spark: SparkSession, tables_dir: str, report: bool = True) -
         .cache()
     )
     if report:
-        skipped = counts.filter(F.col("state").isNull()).select("num_births").first()
-        log.info("births_by_state skipped %d records without a state", skipped[0] if skipped else 0)
+        skipped = counts.filter(F.col("state").isNull()).select(
+            F.col("num_births").alias("skipped_without_state")
+        )
+        path = write_report(skipped, fresh_dir(spark, "births_by_state"), "skipped")
+        log.info("births_by_state: records skipped for lack of a state are reported in %s", path)
     return counts.filter(F.col("state").isNotNull()).orderBy(
         F.col("num_births").desc(), F.col("state")
     )
