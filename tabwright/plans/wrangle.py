@@ -141,10 +141,20 @@ def business_flags_from_attributes(spark: SparkSession, tables_dir: str) -> Data
 
 
 def _business_id_is_text() -> F.Column:
-    # The text-valued map cannot tell "123" from 123, so the JSON type is read from the
-    # line's variant encoding.
-    v = F.try_parse_json(F.col("line"))
-    return F.schema_of_variant(F.try_variant_get(v, "$.business_id", "variant")) == "STRING"
+    """True when business_id is a JSON string. The text-valued map cannot tell "123" from
+    123, so for the few ids whose text could also be a number, boolean, object or array the
+    JSON type is read from the line's variant encoding; other ids skip that second parse."""
+    text = json_text(REC, "business_id")
+    ambiguous = (
+        text.rlike(r"^-?[0-9]")
+        | text.isin("true", "false")
+        | text.startswith("{")
+        | text.startswith("[")
+    )
+    variant_type = F.schema_of_variant(
+        F.try_variant_get(F.try_parse_json(F.col("line")), "$.business_id", "variant")
+    )
+    return F.when(text.isNull(), F.lit(False)).when(ambiguous, variant_type == "STRING").otherwise(F.lit(True))
 
 
 def latest_records(lines: DataFrame, fields) -> DataFrame:

@@ -261,3 +261,27 @@ def test_text_fields_keep_unicode_and_escapes(spark):
     ).collect()
     assert rows[0].n == "Müller’s" and rows[0].c == "Saint Louis "
     assert rows[1].n == "Café" and rows[1].c is None
+
+
+def test_latest_records_skip_ids_that_are_not_text(spark):
+    from tabwright.plans.wrangle import latest_records
+
+    # Made-up export lines: numeric, boolean, object and null ids are left out; numeric-
+    # looking text ids stay.
+    lines = [
+        '{"business_id": 123, "stars": 1}',
+        '{"business_id": "123", "stars": 2}',
+        '{"business_id": true}',
+        '{"business_id": {"x": 1}}',
+        '{"business_id": null}',
+        '{"stars": 3}',
+        '{"business_id": "abc", "stars": 4}',
+        '{"business_id": "abc", "stars": 5}',
+        '{"business_id": "[x"}',
+    ]
+    got = latest_records(lines_df(spark, lines), {"stars": json_number(json_record("line"), "stars", "double")})
+    assert sorted((r.business_id, r.line_no, r.stars) for r in got.collect()) == [
+        ("123", 2, 2.0),
+        ("[x", 9, None),
+        ("abc", 8, 5.0),
+    ]
