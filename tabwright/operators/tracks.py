@@ -24,36 +24,53 @@ def sequence_track(
     carry: Sequence[str] = (),
     seq: str = "seq",
     next_prefix: str = "next_",
+    total: str | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``seq`` (1 for the first row of each key) and ``next_<c>`` for each ``c`` in
-    ``carry`` (the value at the following row of the same key; NULL at the last row).
+    ``carry`` (the value at the following row of the same key; NULL at the last row), and
+    with ``total`` a column of that name holding the key's number of rows.
 
     ``order`` must be a total order within a key for the result to be deterministic, and
     ``bucket`` must not decrease along it.
 
-    Rows are shuffled once, by (key, bucket), for the window inside each bucket. The first
-    row of each bucket comes from that same window, and the per-bucket counts from a hash
-    aggregation, so no step sorts the raw rows for an aggregate. The per-bucket table (one
-    row per non-empty bucket) is ordered per key to carry the count of earlier rows and
-    the next bucket's first row across the border.
+    Rows are shuffled once, by (key, bucket), for the window inside each bucket. Each
+    bucket's size and first row are read off that window's output, which is already
+    partitioned and sorted by bucket, so they cost neither another scan nor another
+    shuffle of the rows. The per-bucket table (one row per non-empty bucket) is ordered
+    per key to carry the count of earlier rows and the next bucket's first row across the
+    border.
+
+    With ``materialize`` the windowed rows are checkpointed to the shared checkpoint
+    folder before the per-bucket table is taken from them, so the rows are scanned and
+    shuffled once even when the result feeds several further steps.
     """
     keys, order, carry = list(keys), list(order), list(carry)
     wb = Window.partitionBy(*keys, bucket).orderBy(*order)
     ranked = df.withColumn("__rn", F.row_number().over(wb))
     for c in carry:
         ranked = ranked.withColumn("__lead_" + c, F.lead(c).over(wb))
-    counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("__n"))
-    heads = ranked.filter(F.col("__rn") == 1).select(
-        *keys, bucket, F.struct(*[F.col(c) for c in carry]).alias("__head")
+    if materialize:
+        from tabwright.session import shared_dir
+
+        shared_dir(df.sparkSession)
+        ranked = ranked.checkpoint(eager=True)
+    # The window output is already partitioned by (key, bucket) and sorted, so this
+    # aggregation needs no further shuffle or sort; it reuses the window's exchange.
+    per_bucket = ranked.groupBy(*keys, bucket).agg(
+        F.max("__rn").alias("__n"),
+        F.min_by(F.struct(*[F.col(c) for c in carry]), F.col("__rn")).alias("__head"),
     )
     wk = Window.partitionBy(*keys).orderBy(bucket)
-    per_bucket = counts.join(heads, keys + [bucket]).select(
+    totals = [F.sum("__n").over(Window.partitionBy(*keys)).alias(total)] if total else []
+    per_bucket = per_bucket.select(
         *keys,
         bucket,
         F.coalesce(
             F.sum("__n").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("__before"),
         F.lead("__head").over(wk).alias("__next_head"),
+        *totals,
     )
     out = ranked.join(per_bucket, keys + [bucket]).withColumn(
         seq, (F.col("__before") + F.col("__rn")).cast("bigint")

@@ -66,7 +66,7 @@ def tracked(df: DataFrame, radius: float = EARTH_RADIUS_KM, rows_per_bucket: int
     """Usable positions in track order (pos_time, then lat, then lon) with ``seq`` from 1
     per aircraft, the next position, and ``leg_km``, the length of the leg starting here
     (NULL at an aircraft's last position)."""
-    t = sequence_track(usable(df, rows_per_bucket), KEYS, ORDER, "__bucket", carry=ORDER)
+    t = sequence_track(usable(df, rows_per_bucket), KEYS, ORDER, "__bucket", carry=ORDER, materialize=True)
     return t.withColumn(
         "leg_km",
         F.when(
@@ -336,11 +336,11 @@ def track_series(
     """One series per aircraft: sample i is its i-th usable position and its step is the
     latitude. ``level`` = start + sum of steps 1..i; ``x`` spreads the n samples evenly over
     [lo, hi] (lo when n = 1); ``n`` is the series length."""
-    t = sequence_track(usable(df, rows_per_bucket), KEYS, ORDER, "__bucket")
+    t = sequence_track(
+        usable(df, rows_per_bucket), KEYS, ORDER, "__bucket", total="n", materialize=True
+    )
     t = t.withColumn("step", F.col("lat").cast("double"))
     t = running_sum(t, KEYS, ["seq"], "__bucket", "step", "__cum", include_current=True)
-    sizes = usable(df, rows_per_bucket).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
-    t = t.join(sizes, KEYS)
     x = F.when(
         F.col("n") > 1,
         F.lit(lo) + F.lit(hi - lo) * (F.col("seq") - 1) / (F.col("n") - 1),
