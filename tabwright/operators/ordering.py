@@ -43,19 +43,33 @@ def top_n_per_group(
 
 
 def with_ordinal(
-    df: DataFrame, order_col: str, out: str = "ordinal", bucket_width: int = 1 << 20
+    df: DataFrame,
+    order_col: str,
+    out: str = "ordinal",
+    bucket_width: int = 1 << 20,
+    materialize: bool = False,
 ) -> DataFrame:
     """Number rows 1, 2, 3, ... over the whole table in order of a unique integer column.
 
     A window without a partition would pull every row into one task. Instead rows are cut
     into ranges of ``bucket_width`` key values; since the key is unique, a range holds at
-    most ``bucket_width`` rows. The per-range counts form a small table whose prefix sums
-    give each range's offset, and a ``row_number`` within the range adds the rest.
+    most ``bucket_width`` rows. A ``row_number`` within each range is read off one
+    shuffle; the range sizes, taken from that same output, form a small table whose
+    prefix sums give each range's offset. With ``materialize`` the numbered rows are
+    checkpointed first, so an expensive input (such as parsed raw lines) is computed once
+    for both uses.
     """
     bucket = "__ord_bucket"
-    keyed = df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(bucket_width)))
-    counts = keyed.groupBy(bucket).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
+    ranked = df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(bucket_width))).withColumn(
+        "__rn", F.row_number().over(Window.partitionBy(bucket).orderBy(order_col))
+    )
+    if materialize:
+        from tabwright.session import shared_dir
+
+        shared_dir(df.sparkSession)
+        ranked = ranked.checkpoint(eager=True)
+    sizes = ranked.groupBy(bucket).agg(F.max("__rn").alias("__n"))
+    offsets = sizes.select(
         bucket,
         F.coalesce(
             F.sum("__n").over(
@@ -64,11 +78,10 @@ def with_ordinal(
             F.lit(0),
         ).alias("__offset"),
     )
-    w = Window.partitionBy(bucket).orderBy(order_col)
     return (
-        keyed.join(offsets, bucket)
-        .withColumn(out, (F.col("__offset") + F.row_number().over(w)).cast("bigint"))
-        .drop(bucket, "__offset")
+        ranked.join(offsets, bucket)
+        .withColumn(out, (F.col("__offset") + F.col("__rn")).cast("bigint"))
+        .drop(bucket, "__offset", "__rn")
     )
 
 

@@ -232,7 +232,7 @@ def business_ordinal_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number the clean records in line order from 1 without gaps over the whole table and
     label them ``Business 01``, ``Business 02``, ..."""
     clean = clean_records(raw_lines(spark, tables_dir)).select("line_no")
-    numbered = with_ordinal(clean, "line_no")
+    numbered = with_ordinal(clean, "line_no", materialize=True)
     return numbered.select("line_no", "ordinal", ordinal_label("Business", "ordinal").alias("label"))
 
 
