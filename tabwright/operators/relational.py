@@ -64,7 +64,7 @@ def share_by(df: DataFrame, keys: Sequence[str], condition: Column, name: str =
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(condition, F.lit(1))).alias("meeting"),
-    ).withColumn(name, F.col("meeting") / F.col("rows"))
+    ).withColumn(name, F.try_divide(F.col("meeting"), F.col("rows")))
 
 
 def segment_by_flags(

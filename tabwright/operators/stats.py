@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,16 @@ def _cols(names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+def with_totals(per_group: DataFrame, totals: DataFrame) -> DataFrame:
+    """Attach a one-row table of overall figures to every group row. The one-row side is
+    broadcast (its size is fixed at one row), so the group rows stay where they are,
+    however many groups there are."""
+    key = "__all"
+    return per_group.withColumn(key, F.lit(0)).join(
+        F.broadcast(totals.withColumn(key, F.lit(0))), key
+    ).drop(key)
+
+
 def pearson(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Pearson r of ``x`` and ``y`` over complete pairs, with ``pairs`` = pairs used.
 
@@ -72,12 +82,8 @@ def one_way_anova(df: DataFrame, group: str, value: str) -> DataFrame:
             F.var_pop(v).alias("vp"),
         )
     )
-    # The group table has one row per group, so the grand mean is a window over it.
-    everything = Window.partitionBy()
-    groups = groups.withColumn(
-        "gm",
-        F.sum(F.col("n") * F.col("m")).over(everything) / F.sum("n").over(everything),
-    )
+    grand = groups.agg((F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("gm"))
+    groups = with_totals(groups, grand)
     totals = groups.agg(
         F.count(F.lit(1)).alias("k"),
         F.sum("n").alias("N"),
@@ -201,35 +207,23 @@ def log_summary_with_overall(df: DataFrame, keys: Sequence[str], value: str) ->
     logarithm and are skipped there only) and the plain mean; beside them the overall mean
     and sample standard deviation over all rows with a value.
 
-    The overall figures are combined from per-group (count, mean, M2) with Chan's formula
-    over the small per-group table, so there is no second scan and no cross join.
+    The overall figures are one global aggregation (a one-row table), attached to the
+    group rows by broadcast, so any number of groups stays spread over the cluster.
     """
     keys = _cols(keys)
     v = F.col(value).cast("double")
     logv = F.when(v > 0, F.log10(v))
-    per = (
-        df.filter(v.isNotNull())
-        .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("businesses"),
-            F.sum(logv).alias("log_review_sum"),
-            F.avg(logv).alias("log_review_mean"),
-            F.avg(v).alias("review_mean"),
-            (F.var_pop(v) * F.count(F.lit(1))).alias("__m2"),
-        )
+    counted = df.filter(v.isNotNull())
+    per = counted.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("businesses"),
+        F.sum(logv).alias("log_review_sum"),
+        F.avg(logv).alias("log_review_mean"),
+        F.avg(v).alias("review_mean"),
     )
-    everything = Window.partitionBy()
-    n_all = F.sum("businesses").over(everything)
-    mean_all = F.sum(F.col("businesses") * F.col("review_mean")).over(everything) / n_all
-    with_mean = per.withColumn("overall_mean", mean_all).withColumn("__nall", n_all)
-    m2_all = F.sum(
-        F.col("__m2")
-        + F.col("businesses") * F.pow(F.col("review_mean") - F.col("overall_mean"), 2)
-    ).over(everything)
-    return with_mean.withColumn(
-        "overall_stddev",
-        F.when(F.col("__nall") > 1, F.sqrt(m2_all / (F.col("__nall") - 1))),
-    ).select(
+    overall = counted.agg(
+        F.avg(v).alias("overall_mean"), F.stddev_samp(v).alias("overall_stddev")
+    )
+    return with_totals(per, overall).select(
         *keys,
         F.col("businesses").cast("bigint"),
         "log_review_sum",

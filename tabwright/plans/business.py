@@ -72,7 +72,7 @@ def top_cities_of(df: DataFrame, min_reviews: int = 50, k: int = 50) -> DataFram
         "city",
         "avg_stars",
         F.col("restaurant_count").cast("bigint"),
-        (F.col("accepting") / F.col("restaurant_count")).alias("card_accepting_proportion"),
+        F.try_divide(F.col("accepting"), F.col("restaurant_count")).alias("card_accepting_proportion"),
     )
 
 
@@ -106,7 +106,7 @@ def card_share_by_city(spark: SparkSession, tables_dir: str, min_reviews: int =
         "city",
         F.col("restaurant_count").cast("bigint"),
         F.col("accepting").cast("bigint"),
-        (F.col("accepting") / F.col("restaurant_count")).alias("share"),
+        F.try_divide(F.col("accepting"), F.col("restaurant_count")).alias("share"),
     )
 
 
