@@ -95,3 +95,62 @@ def test_approximate_quartiles_are_values_within_one_percent_of_ranks(spark, dat
             assert q in vals
             assert sum(v <= q for v in vals) >= (p - 0.01) * n
             assert sum(v >= q for v in vals) >= (1 - p - 0.01) * n
+
+
+def _f_survival(f: float, d1: int, d2: int) -> float:
+    """P(F(d1, d2) > f) by integrating the F density numerically."""
+    import math
+
+    import numpy as np
+
+    log_c = (
+        math.lgamma((d1 + d2) / 2)
+        - math.lgamma(d1 / 2)
+        - math.lgamma(d2 / 2)
+        + (d1 / 2) * math.log(d1 / d2)
+    )
+    # Integrate in u = x / (1 + x) to cover the infinite tail; x = u / (1 - u).
+    u = np.linspace(f / (1 + f), 1 - 1e-12, 400_001)
+    x = u / (1 - u)
+    dens = np.exp(log_c + (d1 / 2 - 1) * np.log(x) - ((d1 + d2) / 2) * np.log1p(d1 * x / d2))
+    return float(np.trapezoid(dens / (1 - u) ** 2, u))
+
+
+def test_segment_anova_equals_a_direct_computation(spark, data_root):
+    import numpy as np
+
+    from tabwright.plans import business
+    from tests.conftest import duck_for
+
+    tables = os.path.join(data_root, "sf0.01")
+    got = business.service_segment_anova(spark, tables).first()
+    rows = duck_for(tables).execute(business.SERVICE_SEGMENTS_SQL).fetchall()
+    groups = {}
+    for _, segment, stars in rows:
+        if stars is not None:
+            groups.setdefault(segment, []).append(stars)
+    allv = np.concatenate([np.array(v) for v in groups.values()])
+    ssb = sum(len(v) * (np.mean(v) - allv.mean()) ** 2 for v in groups.values())
+    ssw = sum(((np.array(v) - np.mean(v)) ** 2).sum() for v in groups.values())
+    k, n = len(groups), len(allv)
+    f = (ssb / (k - 1)) / (ssw / (n - k))
+    assert (got.df1, got.df2) == (k - 1, n - k)
+    assert got.f_statistic == pytest.approx(f, rel=1e-9)
+    assert got.p_value == pytest.approx(_f_survival(f, k - 1, n - k), abs=1e-6)
+
+
+def test_upsert_log_compacts_to_the_latest_rows(spark):
+    import tempfile
+
+    from tabwright.streaming.common import compact, current_rows, upsert_batch
+
+    folder = tempfile.mkdtemp(prefix="upsert-")
+    log = os.path.join(folder, "log")
+    write = upsert_batch(log)
+    write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n long"), 0)
+    write(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
+    # A retried batch replaces its own partition instead of adding to it.
+    write(spark.createDataFrame([("a", 3)], "k string, n long"), 1)
+    assert sorted(current_rows(spark, log, ["k"]).collect()) == [("a", 3), ("b", 1)]
+    snap = compact(spark, log, ["k"], os.path.join(folder, "snapshot"))
+    assert sorted(snap.collect()) == [("a", 3), ("b", 1)]
