@@ -15,13 +15,14 @@ def _cols(names) -> list[str]:
 
 
 def with_totals(per_group: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach a one-row table of overall figures to every group row. The one-row side is
-    broadcast (its size is fixed at one row), so the group rows stay where they are,
-    however many groups there are."""
-    key = "__all"
-    return per_group.withColumn(key, F.lit(0)).join(
-        F.broadcast(totals.withColumn(key, F.lit(0))), key
-    ).drop(key)
+    """Add the columns of a one-row table of overall figures to every group row.
+
+    The one row is an uncorrelated scalar subquery (a struct of all its columns), computed
+    once and read by each group row, so there is no join and the group rows stay where
+    they are, however many groups there are.
+    """
+    row = totals.select(F.struct(*[F.col(c) for c in totals.columns]).alias("__t")).scalar()
+    return per_group.withColumns({c: row.getField(c) for c in totals.columns})
 
 
 def pearson(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
@@ -207,8 +208,8 @@ def log_summary_with_overall(df: DataFrame, keys: Sequence[str], value: str) ->
     logarithm and are skipped there only) and the plain mean; beside them the overall mean
     and sample standard deviation over all rows with a value.
 
-    The overall figures are one global aggregation (a one-row table), attached to the
-    group rows by broadcast, so any number of groups stays spread over the cluster.
+    The overall figures are one global aggregation (a one-row table) read by each group
+    row as a scalar subquery, so any number of groups stays spread over the cluster.
     """
     keys = _cols(keys)
     v = F.col(value).cast("double")
