@@ -159,8 +159,9 @@ def films_of_actor(
     )
     links = read_table(spark, tables_dir, "film_actor").select("actor_id", "film_id")
     film = _film(spark, tables_dir).select("film_id", "title")
-    pairs = actor.select("actor_id", "first_name", "last_name").join(links, "actor_id")
-    pairs = pairs.dropDuplicates(["actor_id", "film_id"])
+    # Actor names depend on actor_id, so a distinct over the joined columns is a distinct
+    # (actor, film) pair, computed by hash aggregation after the actor filter.
+    pairs = actor.select("actor_id", "first_name", "last_name").join(links, "actor_id").distinct()
     return (
         pairs.join(film, "film_id")
         .select("first_name", "last_name", "title")
