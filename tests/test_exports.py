@@ -96,3 +96,25 @@ def test_keyed_json_files_are_single_objects(spark):
     assert {"Business 01", "Business 99", "Business 100", "Business 250"} <= set(labels)
     back = {r.label: r.value for r in read_keyed_json(spark, path, ["value"]).collect()}
     assert back["Business 07"] == "7" and len(back) == 250
+
+
+def test_saved_response_folder_flattens_to_products(spark):
+    from tabwright.plans.api import product_rows, read_saved_responses
+
+    folder = tempfile.mkdtemp(prefix="responses-")
+    # Made-up saved search responses, one document per file, pretty-printed over lines.
+    docs = [
+        {"type": "product", "products": [{"id": 7, "title": "Tea, green", "image": "a.jpg", "imageType": "jpg"}],
+         "offset": 0, "number": 1, "totalProducts": 2, "processingTimeMs": 130, "expires": 1700000000000, "isStale": False},
+        {"type": "product", "products": [{"id": 8, "title": 'Café "noir"'}], "offset": 1, "number": 1,
+         "totalProducts": 2, "processingTimeMs": 90, "expires": 1700000000000, "isStale": True},
+        {"type": "product", "products": [], "offset": 2, "number": 0, "totalProducts": 2},
+    ]
+    for i, doc in enumerate(docs):
+        with open(os.path.join(folder, f"response-{i}.json"), "w", encoding="utf-8") as fh:
+            json.dump(doc, fh, indent=2)
+    rows = product_rows(read_saved_responses(spark, folder)).collect()
+    assert sorted((r.id, r.title, r.offset, r.isStale) for r in rows) == [
+        (7, "Tea, green", 0, False),
+        (8, 'Café "noir"', 1, True),
+    ]
