@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabwright.functions.jsonfields import json_number, json_text, json_text_map
+from tabwright.functions.jsonfields import has_sentinel_value, json_number, json_text, json_text_map
 from tabwright.functions.text import ordinal_label
 from tabwright.operators import stats
 from tabwright.operators.ordering import first_n, last_n, with_ordinal
@@ -253,16 +253,19 @@ def first_clean(lines: DataFrame, n: int) -> DataFrame:
     """The first ``n`` clean records in line order, typed: line_no, business_id, name,
     state, city, review_count and stars. Repeated lines and later versions of a business
     are separate records."""
-    clean = clean_records(lines).select(
-        "line_no",
+    clean = clean_records(lines).select("line_no", *_extract_fields())
+    return first_n(clean, ["line_no"], n)
+
+
+def _extract_fields() -> list:
+    return [
         json_text(REC, "business_id").alias("business_id"),
         json_text(REC, "name").alias("name"),
         json_text(REC, "state").alias("state"),
         json_text(REC, "city").alias("city"),
         json_number(REC, "review_count", "bigint").alias("review_count"),
         json_number(REC, "stars", "double").alias("stars"),
-    )
-    return first_n(clean, ["line_no"], n)
+    ]
 
 
 def export_extract(extract: DataFrame, out: str, name: str, fields: list[str]) -> str:
@@ -292,10 +295,27 @@ def export_extract(extract: DataFrame, out: str, name: str, fields: list[str]) -
 
 
 def _wrangle(spark: SparkSession, tables_dir: str, job: str, n: int) -> tuple[str, DataFrame]:
+    """Parse the raw lines once: one pass writes the narrow typed records, marked clean or
+    not, and the rejected lines (``kind=clean``, ``kind=dropped``, ``kind=reject``). The
+    first ``n`` clean records are then taken from the typed output, which is far cheaper to
+    read again than raw JSON. Returns the job folder and the extract as written."""
     out = fresh_dir(spark, job)
-    lines = raw_lines(spark, tables_dir)
-    bl.rejects(lines).select("line_no", "line").write.parquet(os.path.join(out, "rejects"))
-    first_clean(lines, n).write.parquet(os.path.join(out, "extract"))
+    parsed = bl.with_record(raw_lines(spark, tables_dir))
+    is_record = F.col(REC).isNotNull()
+    kind = (
+        F.when(~is_record, F.lit("reject"))
+        .when(has_sentinel_value(F.col(REC)), F.lit("dropped"))
+        .otherwise(F.lit("clean"))
+    )
+    parsed_path = os.path.join(out, "parsed")
+    parsed.select(
+        "line_no",
+        F.when(~is_record, F.col("line")).alias("line"),
+        *_extract_fields(),
+        kind.alias("kind"),
+    ).write.partitionBy("kind").parquet(parsed_path)
+    clean = spark.read.parquet(parsed_path).filter(F.col("kind") == "clean").drop("kind", "line")
+    first_n(clean, ["line_no"], n).write.parquet(os.path.join(out, "extract"))
     return out, spark.read.parquet(os.path.join(out, "extract"))
 
 
