@@ -3,7 +3,8 @@ key into one task.
 
 A key may hold a large share of all rows (one aircraft circling all week). Rows are
 therefore split into (key, bucket) groups, where ``bucket`` is a column that never decreases
-along the order, such as the hour of the fix time. Windows run inside those bounded groups;
+along the order, such as a slice of the fix time sized per key. Windows run inside those
+bounded groups;
 a small per-bucket table, ordered per key, carries what crosses a bucket border: the number
 of earlier rows, the running total so far and the first row of the next bucket.
 """

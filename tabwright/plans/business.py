@@ -420,6 +420,31 @@ WHERE restaurant_rank <= 3
 """
 
 
+def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category item (the comma-separated categories, each trimmed; exact case): the
+    number of businesses listing it and their mean stars. A business counts once per
+    distinct item; empty items are ignored. Common items such as Restaurants are large
+    groups, which the partial aggregation before the shuffle absorbs."""
+    items = F.array_distinct(
+        F.filter(F.transform(F.split("categories", ","), lambda c: F.trim(c)), lambda c: c != "")
+    )
+    return (
+        listing(spark, tables_dir)
+        .select(F.explode(items).alias("category"), F.col("stars").cast("double").alias("stars"))
+        .groupBy("category")
+        .agg(F.count(F.lit(1)).alias("businesses"), F.avg("stars").alias("avg_stars"))
+    )
+
+
+CATEGORY_COUNTS_SQL = """
+SELECT category, count(*) AS businesses, avg(CAST(stars AS DOUBLE)) AS avg_stars
+FROM (SELECT unnest(list_distinct(list_filter(list_transform(string_split(categories, ','), lambda c: trim(c)),
+                                              lambda c: c <> ''))) AS category, stars
+      FROM business_listing WHERE categories IS NOT NULL)
+GROUP BY category
+"""
+
+
 def business_split_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the wide listing into a details table (business_id, name, state, city) and a
     reviews table (business_id, review_count, stars as double) sharing the key. Both are

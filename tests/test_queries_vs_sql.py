@@ -59,6 +59,7 @@ CASES = [
     (business.service_segment_box, business.SERVICE_SEGMENT_BOX_SQL),
     (business.card_share_by_city, business.CARD_SHARE_BY_CITY_SQL),
     (business.stars_review_scatter, business.STARS_REVIEW_SCATTER_SQL),
+    (business.category_counts, business.CATEGORY_COUNTS_SQL),
     (films.films_by_rating_and_rate, films.FILMS_BY_RATING_AND_RATE_SQL),
     (films.films_mentioning_in_order, films.FILMS_MENTIONING_IN_ORDER_SQL),
     (films.avg_cost_by_rating, films.AVG_COST_BY_RATING_SQL),
