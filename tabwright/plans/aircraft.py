@@ -262,8 +262,9 @@ def validation_reason():
 
 def aircraft_position_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check position reports and quarantine the failing ones with their first failed rule.
-    One pass writes valid rows unchanged to ``kind=clean`` and failing rows with their
-    reason to ``kind=quarantine``; returns the quarantine's (pos_id, reason)."""
+    One pass over the reports writes valid rows unchanged to ``kind=clean`` (beside an
+    empty ``reason`` column the two partitions share) and failing rows with their reason
+    to ``kind=quarantine``; returns the quarantine's (pos_id, reason)."""
     out = fresh_dir(spark, "aircraft_position_validation")
     reason = validation_reason()
     positions(spark, tables_dir).withColumn("reason", reason).withColumn(
