@@ -120,8 +120,8 @@ WHERE pos_time IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
 """
 
 _HAVERSINE_SQL = """2 * 6371 * asin(sqrt(least(1.0,
-    pow(sin(radians(b.lat - a.lat) / 2), 2)
-    + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))))"""
+    pow(sin((radians(b.lat) - radians(a.lat)) / 2), 2)
+    + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin((radians(b.lon) - radians(a.lon)) / 2), 2))))"""
 
 AIRCRAFT_LEGS_SQL = f"""
 WITH p AS ({_USABLE_SQL})
