@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,21 +18,21 @@ def births_by_state(spark: SparkSession, tables_dir: str, report: bool = True) -
     """Number of births per state, largest first, leaving out records without a state
     (every record from 2005 on has none).
 
-    One aggregation counts every state including the NULL one; the NULL group's count is
-    the number of skipped records, reported from the small aggregated table, so the births
-    are scanned once.
+    One aggregation counts every state including the NULL one, and its small result is
+    written to the job folder; the NULL group's count is the number of skipped records,
+    reported from there, so the births are scanned once.
     """
-    counts = (
-        read_table(spark, tables_dir, "births")
-        .groupBy("state")
-        .agg(F.count(F.lit(1)).alias("num_births"))
-        .cache()
-    )
+    out = fresh_dir(spark, "births_by_state")
+    counts_path = os.path.join(out, "counts")
+    read_table(spark, tables_dir, "births").groupBy("state").agg(
+        F.count(F.lit(1)).alias("num_births")
+    ).write.parquet(counts_path)
+    counts = spark.read.parquet(counts_path)
     if report:
         skipped = counts.filter(F.col("state").isNull()).select(
             F.col("num_births").alias("skipped_without_state")
         )
-        path = write_report(skipped, fresh_dir(spark, "births_by_state"), "skipped")
+        path = write_report(skipped, out, "skipped")
         log.info("births_by_state: records skipped for lack of a state are reported in %s", path)
     return counts.filter(F.col("state").isNotNull()).orderBy(
         F.col("num_births").desc(), F.col("state")
