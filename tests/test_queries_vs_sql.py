@@ -120,3 +120,11 @@ def test_tracks_cut_into_many_slices_give_the_same_rows(spark, data_root, ducks,
     tables = os.path.join(data_root, "sf0.001")
     got = bag(job(spark, tables, rows_per_bucket=20).collect())
     assert got == bag(ducks["sf0.001"].execute(sql).fetchall())
+
+
+def test_first_clean_records_without_writing(spark, data_root, ducks):
+    tables = os.path.join(data_root, "sf0.001")
+    got = wrangle.first_clean(wrangle.raw_lines(spark, tables), 300).select(
+        "line_no", "business_id", "name", "state", "city", "review_count", "stars"
+    )
+    assert bag(got.collect()) == bag(ducks["sf0.001"].execute(wrangle.BUSINESS_WRANGLE_SPLIT_SQL).fetchall())
