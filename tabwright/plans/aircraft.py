@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.geo import EARTH_RADIUS_KM, haversine_km
@@ -411,13 +411,36 @@ def series_envelope(
     x_max: float = 30.0,
     points: int = 50,
     slopes: tuple = (2.3, 1.2),
-    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """The made-up straight-line envelope drawn beside each series' blocks (not a
-    forecast): from the first block's mean m0 and range r0, at ``points`` x values spread
-    over [0, x_max], upper = m0 + r0 + slope_up x and lower = m0 - r0 + slope_down x."""
-    series = track_series(positions(spark, tables_dir), start, rows_per_bucket=rows_per_bucket)
-    return envelope(series_blocks(series, size), KEYS, x_max, points, slopes)
+    forecast): from the first block's mean m0 and range r0 of the level, at ``points`` x
+    values spread over [0, x_max], upper = m0 + r0 + slope_up x and lower = m0 - r0 +
+    slope_down x.
+
+    Only each series' first ``size`` samples matter, so they are picked with a per-aircraft
+    row limit, which Spark applies within each partition before the shuffle; the levels
+    are then a window over at most ``size`` rows per aircraft.
+    """
+    w = Window.partitionBy(*KEYS).orderBy(*ORDER)
+    first = (
+        positions(spark, tables_dir)
+        .filter(F.col("pos_time").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        .withColumn("__rn", F.row_number().over(w))
+        .filter(F.col("__rn") <= size)
+    )
+    levels = first.withColumn(
+        "level",
+        F.lit(start)
+        + F.sum(F.col("lat").cast("double")).over(
+            Window.partitionBy(*KEYS).orderBy("__rn").rowsBetween(Window.unboundedPreceding, 0)
+        ),
+    )
+    blocks = levels.groupBy(*KEYS).agg(
+        F.lit(1).alias("block_no"),
+        F.avg("level").alias("y_mean"),
+        (F.max("level") - F.min("level")).alias("y_range"),
+    )
+    return envelope(blocks, KEYS, x_max, points, slopes)
 
 
 SERIES_ENVELOPE_SQL = f"""

@@ -111,9 +111,8 @@ def test_sorted_queries_keep_their_order(spark, data_root):
         (aircraft.aircraft_cumulative_distance, aircraft.AIRCRAFT_CUMULATIVE_DISTANCE_SQL),
         (aircraft.aircraft_track_downsample, aircraft.AIRCRAFT_TRACK_DOWNSAMPLE_SQL),
         (aircraft.series_summary, aircraft.SERIES_SUMMARY_SQL),
-        (aircraft.series_envelope, aircraft.SERIES_ENVELOPE_SQL),
     ],
-    ids=["distance", "legs", "cumulative", "downsample", "series", "envelope"],
+    ids=["distance", "legs", "cumulative", "downsample", "series"],
 )
 def test_tracks_cut_into_many_slices_give_the_same_rows(spark, data_root, ducks, job, sql):
     # Twenty reports per slice cut the circling aircraft's week into hundreds of slices.
