@@ -65,24 +65,32 @@ def f_distribution_sf(f: Column, df1: Column, df2: Column) -> Column:
     ).cast("double")
 
 
-def one_way_anova(df: DataFrame, group: str, value: str) -> DataFrame:
-    """One-way ANOVA of ``value`` across ``group`` from group moments only.
+def group_moments(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Per group: rows, and over the non-null values their count ``n``, mean ``m``,
+    population variance ``vp``, sample deviation, minimum and maximum. One aggregation;
+    every per-group statistic below can be read off this small table."""
+    v = F.col(value).cast("double")
+    return df.groupBy(group).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(v).alias("n"),
+        F.avg(v).alias("m"),
+        F.var_pop(v).alias("vp"),
+        F.stddev_samp(v).alias("sd"),
+        F.min(v).alias("lo"),
+        F.max(v).alias("hi"),
+    )
+
+
+def anova_from_moments(moments: DataFrame) -> DataFrame:
+    """One-way ANOVA from a table of group moments (``n``, ``m``, ``vp`` per group; groups
+    with n = 0 are not groups).
 
-    With k non-empty groups, N values, sizes n_i, means m_i, population variances v_i and
-    grand mean m: SSB = sum n_i (m_i - m)^2, SSW = sum n_i v_i, df1 = k - 1, df2 = N - k,
+    With k groups, N values, sizes n_i, means m_i, population variances v_i and grand mean
+    m: SSB = sum n_i (m_i - m)^2, SSW = sum n_i v_i, df1 = k - 1, df2 = N - k,
     F = (SSB/df1) / (SSW/df2). F and the p-value are NULL when k < 2, N = k or SSW = 0.
     One row: f_statistic, df1, df2, p_value.
     """
-    v = F.col(value).cast("double")
-    groups = (
-        df.filter(v.isNotNull())
-        .groupBy(group)
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg(v).alias("m"),
-            F.var_pop(v).alias("vp"),
-        )
-    )
+    groups = moments.filter(F.col("n") > 0).select("n", "m", "vp")
     grand = groups.agg((F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("gm"))
     groups = with_totals(groups, grand)
     totals = groups.agg(
@@ -91,11 +99,10 @@ def one_way_anova(df: DataFrame, group: str, value: str) -> DataFrame:
         F.sum(F.col("n") * F.pow(F.col("m") - F.col("gm"), 2)).alias("ssb"),
         F.sum(F.col("n") * F.col("vp")).alias("ssw"),
     )
-    ssb = F.col("ssb")
     df1 = F.col("k") - 1
     df2 = F.col("N") - F.col("k")
     ok = (F.col("k") >= 2) & (df2 > 0) & (F.col("ssw") > 0)
-    f = F.when(ok, (ssb / df1) / (F.col("ssw") / df2))
+    f = F.when(ok, (F.col("ssb") / df1) / (F.col("ssw") / df2))
     out = totals.select(
         f.alias("f_statistic"),
         df1.cast("bigint").alias("df1"),
@@ -106,6 +113,12 @@ def one_way_anova(df: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
+def one_way_anova(df: DataFrame, group: str, value: str) -> DataFrame:
+    """One-way ANOVA of ``value`` across ``group``, from group moments only (see
+    :func:`anova_from_moments`)."""
+    return anova_from_moments(group_moments(df, group, value))
+
+
 def describe_by(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Typed count, mean, sample deviation, min and max of ``value`` per group (unlike
     ``DataFrame.describe``, which returns text)."""

@@ -245,8 +245,9 @@ def business_ratings_job(
     and report their rating-card correlation and the star statistics per service segment
     (means, ANOVA, description and box statistics). Returns the top cities as written.
 
-    Each report reads only the columns it needs from Parquet (the correlation reads the
-    written top cities), so nothing large is cached between them.
+    The correlation reads the written top cities; means, description and ANOVA come from
+    one per-segment moment table written once; the box statistics take one more pass for
+    the quartiles. Nothing large is cached between the reports.
     """
     out = fresh_dir(spark, "business_ratings_job")
     base = listing(spark, tables_dir, declared=True)
@@ -260,9 +261,29 @@ def business_ratings_job(
         "rating_card_correlation",
     )
     seg = segmented(base)
-    write_report(segment_means_of(base), out, "service_segment_means")
-    write_report(stats.one_way_anova(seg, "segment", "stars"), out, "service_segment_anova")
-    write_report(stats.describe_by(seg, ["segment"], "stars"), out, "service_segment_describe")
+    # One aggregation gives the moments behind three reports; its few rows are written
+    # once and the means, description and ANOVA are read off them.
+    moments_path = os.path.join(out, "segment_moments")
+    stats.group_moments(seg, "segment", "stars").write.parquet(moments_path)
+    moments = spark.read.parquet(moments_path)
+    write_report(
+        moments.select("segment", F.col("rows").alias("businesses"), F.col("m").alias("avg_stars")),
+        out,
+        "service_segment_means",
+    )
+    write_report(stats.anova_from_moments(moments), out, "service_segment_anova")
+    write_report(
+        moments.select(
+            "segment",
+            "n",
+            F.col("m").alias("mean"),
+            F.col("sd").alias("stddev"),
+            F.col("lo").alias("min"),
+            F.col("hi").alias("max"),
+        ),
+        out,
+        "service_segment_describe",
+    )
     write_report(stats.box_summary(seg, ["segment"], "stars"), out, "service_segment_box")
     return result
 

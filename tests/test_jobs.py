@@ -154,3 +154,23 @@ def test_upsert_log_compacts_to_the_latest_rows(spark):
     assert sorted(current_rows(spark, log, ["k"]).collect()) == [("a", 3), ("b", 1)]
     snap = compact(spark, log, ["k"], os.path.join(folder, "snapshot"))
     assert sorted(snap.collect()) == [("a", 3), ("b", 1)]
+
+
+def test_ratings_reports_equal_the_standalone_queries(spark, data_root):
+    from tests.conftest import bag
+
+    tables = os.path.join(data_root, "sf0.01")
+    before = set(glob.glob(os.path.join(shared_dir(spark), "tabwright", "business_ratings_job", "*")))
+    business.business_ratings_job(spark, tables)
+    run = (set(glob.glob(os.path.join(shared_dir(spark), "tabwright", "business_ratings_job", "*"))) - before).pop()
+    pairs = {
+        "service_segment_means": business.service_segment_means,
+        "service_segment_describe": business.service_segment_describe,
+        "service_segment_anova": business.service_segment_anova,
+        "service_segment_box": business.service_segment_box,
+        "rating_card_correlation": business.rating_card_correlation,
+    }
+    for report, query in pairs.items():
+        expected = query(spark, tables)
+        written = spark.read.schema(expected.schema).json(os.path.join(run, "reports", report))
+        assert bag(written.collect()) == bag(expected.collect()), report
