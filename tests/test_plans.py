@@ -49,3 +49,30 @@ def test_top_restaurants_limit_each_state_before_the_shuffle(spark, data_root):
     df = business.top_restaurants_per_state(spark, os.path.join(data_root, "sf0.001"))
     plan = executed_plan(df)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+INVARIANT_JOBS = [
+    business.top_cities,
+    business.state_review_profile,
+    business.business_review_totals,
+    aircraft.aircraft_cumulative_distance,
+    aircraft.series_summary,
+    wrangle.business_ordinal_labels,
+    wrangle.business_latest_records,
+]
+
+
+@pytest.mark.parametrize("job", INVARIANT_JOBS, ids=[j.__name__ for j in INVARIANT_JOBS])
+def test_results_do_not_depend_on_partition_count(spark, data_root, job):
+    from tests.conftest import bag
+
+    tables = os.path.join(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(bag(job(spark, tables).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
