@@ -174,3 +174,24 @@ def test_ratings_reports_equal_the_standalone_queries(spark, data_root):
         expected = query(spark, tables)
         written = spark.read.schema(expected.schema).json(os.path.join(run, "reports", report))
         assert bag(written.collect()) == bag(expected.collect()), report
+
+
+def test_strict_coercion_stops_on_the_real_export(spark, data_root):
+    from tabwright.plans import wrangle
+
+    tables = os.path.join(data_root, "sf0.01")
+    with pytest.raises(Exception, match=r"line \d+: \w+ is not a number"):
+        wrangle.coerce_business_numbers(spark, tables, strict=True).collect()
+    assert wrangle.coerce_business_numbers(spark, tables).count() > 0
+
+
+def test_listing_upsert_is_repeatable_and_leaves_inputs_alone(spark, data_root):
+    from tabwright.plans import wrangle
+    from tests.conftest import bag
+
+    tables = os.path.join(data_root, "sf0.001")
+    listing_before = bag(business.listing(spark, tables).drop("attributes", "hours").collect())
+    first = bag(wrangle.business_listing_upsert(spark, tables).collect())
+    second = bag(wrangle.business_listing_upsert(spark, tables).collect())
+    assert first == second
+    assert bag(business.listing(spark, tables).drop("attributes", "hours").collect()) == listing_before
