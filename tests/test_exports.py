@@ -118,3 +118,26 @@ def test_saved_response_folder_flattens_to_products(spark):
         (7, "Tea, green", 0, False),
         (8, 'Café "noir"', 1, True),
     ]
+
+
+def test_listing_json_arrays_respect_the_shard_size(spark, data_root):
+    from tabwright.plans import exports
+    from tabwright.session import shared_dir
+
+    tables = os.path.join(data_root, "sf0.01")
+    root = os.path.join(shared_dir(spark), "tabwright", "json_array_export", "*")
+    before = set(glob.glob(root))
+    back = exports.json_array_export(spark, tables, rows_per_file=50)
+    (run,) = set(glob.glob(root)) - before
+    files = data_files(os.path.join(run, "json"))
+    total = spark.read.parquet(os.path.join(tables, "business_listing.parquet")).count()
+    assert len(files) == -(-total // 50)
+    ids = []
+    for f in files:
+        with open(f, encoding="utf-8") as fh:
+            doc = json.load(fh)
+        assert 0 < len(doc) <= 50
+        keys = [o["business_id"] for o in doc]
+        assert keys == sorted(keys) and all(len(o) == 6 for o in doc)
+        ids.extend(keys)
+    assert len(ids) == len(set(ids)) == total == back.count()
