@@ -141,3 +141,26 @@ def test_listing_json_arrays_respect_the_shard_size(spark, data_root):
         assert keys == sorted(keys) and all(len(o) == 6 for o in doc)
         ids.extend(keys)
     assert len(ids) == len(set(ids)) == total == back.count()
+
+
+def test_listing_keyed_json_labels_follow_business_ids_across_files(spark, data_root):
+    from tabwright.plans import exports
+    from tabwright.session import shared_dir
+
+    tables = os.path.join(data_root, "sf0.01")
+    root = os.path.join(shared_dir(spark), "tabwright", "keyed_json_export", "*")
+    before = set(glob.glob(root))
+    exports.keyed_json_export(spark, tables, rows_per_file=100)
+    (run,) = set(glob.glob(root)) - before
+    entries = {}
+    for f in data_files(os.path.join(run, "keyed_json")):
+        with open(f, encoding="utf-8") as fh:
+            doc = json.load(fh)
+        assert isinstance(doc, dict) and 0 < len(doc) <= 100
+        entries.update(doc)
+    ids = sorted(r.business_id for r in spark.read.parquet(os.path.join(tables, "business_listing.parquet")).collect())
+    assert len(entries) == len(ids)
+    for i, business_id in enumerate(ids, 1):
+        record = entries[f"Business {i:02d}"]
+        assert record["business_id"] == business_id
+        assert all(isinstance(v, str) for v in record.values())
