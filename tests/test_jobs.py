@@ -195,3 +195,19 @@ def test_listing_upsert_is_repeatable_and_leaves_inputs_alone(spark, data_root):
     second = bag(wrangle.business_listing_upsert(spark, tables).collect())
     assert first == second
     assert bag(business.listing(spark, tables).drop("attributes", "hours").collect()) == listing_before
+
+
+def test_births_report_the_records_skipped_for_lack_of_a_state(spark, data_root):
+    from tabwright.plans import births
+
+    tables = os.path.join(data_root, "sf0.01")
+    root = os.path.join(shared_dir(spark), "tabwright", "births_by_state", "*")
+    before = set(glob.glob(root))
+    counted = sum(r.num_births for r in births.births_by_state(spark, tables).collect())
+    (run,) = set(glob.glob(root)) - before
+    (report_file,) = glob.glob(os.path.join(run, "reports", "skipped", "part-*"))
+    with open(report_file, encoding="utf-8") as fh:
+        skipped = json.loads(fh.readline())["skipped_without_state"]
+    all_rows = spark.read.parquet(os.path.join(tables, "births.parquet"))
+    assert skipped == all_rows.filter(all_rows.state.isNull()).count() > 0
+    assert counted + skipped == all_rows.count()
