@@ -211,3 +211,22 @@ def test_births_report_the_records_skipped_for_lack_of_a_state(spark, data_root)
     all_rows = spark.read.parquet(os.path.join(tables, "births.parquet"))
     assert skipped == all_rows.filter(all_rows.state.isNull()).count() > 0
     assert counted + skipped == all_rows.count()
+
+
+def test_validation_splits_every_report_into_clean_or_quarantine(spark, data_root):
+    from tabwright.plans import aircraft
+
+    tables = os.path.join(data_root, "sf0.01")
+    root = os.path.join(shared_dir(spark), "tabwright", "aircraft_position_validation", "*")
+    before = set(glob.glob(root))
+    failing = aircraft.aircraft_position_validation(spark, tables)
+    (run,) = set(glob.glob(root)) - before
+    clean = spark.read.parquet(os.path.join(run, "kind=clean"))
+    total = aircraft.positions(spark, tables)
+    assert clean.count() + failing.count() == total.count()
+    assert clean.filter(clean.reason.isNotNull()).count() == 0
+    assert clean.select("pos_id").intersect(failing.select("pos_id")).count() == 0
+    columns = [c for c in total.columns]
+    assert sorted(clean.drop("reason").select(*columns).collect()) == sorted(
+        total.join(failing.select("pos_id"), "pos_id", "left_anti").select(*columns).collect()
+    )
