@@ -230,3 +230,22 @@ def test_validation_splits_every_report_into_clean_or_quarantine(spark, data_roo
     assert sorted(clean.drop("reason").select(*columns).collect()) == sorted(
         total.join(failing.select("pos_id"), "pos_id", "left_anti").select(*columns).collect()
     )
+
+
+def test_split_tables_join_back_to_the_listing(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import bag
+
+    tables = os.path.join(data_root, "sf0.01")
+    root = os.path.join(shared_dir(spark), "tabwright", "business_split_tables", "*")
+    before = set(glob.glob(root))
+    details = business.business_split_tables(spark, tables)
+    (run,) = set(glob.glob(root)) - before
+    reviews = spark.read.parquet(os.path.join(run, "reviews"))
+    cols = ["business_id", "name", "state", "city", "review_count", "stars"]
+    joined = details.join(reviews, "business_id").select(*cols)
+    original = business.listing(spark, tables).select(
+        *cols[:-1], F.col("stars").cast("double").alias("stars")
+    )
+    assert bag(joined.collect()) == bag(original.collect())
