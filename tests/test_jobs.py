@@ -249,3 +249,24 @@ def test_split_tables_join_back_to_the_listing(spark, data_root):
         *cols[:-1], F.col("stars").cast("double").alias("stars")
     )
     assert bag(joined.collect()) == bag(original.collect())
+
+
+def test_exploration_job_writes_extracts_and_its_correlation(spark, data_root):
+    from tabwright.operators import stats
+    from tabwright.plans import wrangle
+
+    tables = os.path.join(data_root, "sf0.01")
+    root = os.path.join(shared_dir(spark), "tabwright", "review_exploration_job", "*")
+    before = set(glob.glob(root))
+    totals = wrangle.review_exploration_job(spark, tables)
+    (run,) = set(glob.glob(root)) - before
+    for name, header in (("details_csv", "name,business_id,state,city"), ("reviews_csv", "business_id,review_count,stars")):
+        (csv_file,) = glob.glob(os.path.join(run, name, "part-*.csv"))
+        with open(csv_file, encoding="utf-8") as fh:
+            assert fh.readline().strip() == header
+    (report,) = glob.glob(os.path.join(run, "reports", "review_rating_correlation", "part-*"))
+    with open(report, encoding="utf-8") as fh:
+        written = json.loads(fh.readline())
+    expected = stats.pearson(totals, "ReviewCount", "AverageStars").first()
+    assert written["pairs"] == expected.pairs
+    assert written["r"] == pytest.approx(expected.r)
