@@ -270,3 +270,27 @@ def test_exploration_job_writes_extracts_and_its_correlation(spark, data_root):
     expected = stats.pearson(totals, "ReviewCount", "AverageStars").first()
     assert written["pairs"] == expected.pairs
     assert written["r"] == pytest.approx(expected.r)
+
+
+def test_extract_job_exports_three_formats_in_line_order(spark, data_root):
+    from tabwright.plans import wrangle
+
+    tables = os.path.join(data_root, "sf0.01")
+    root = os.path.join(shared_dir(spark), "tabwright", "business_wrangle_extract", "*")
+    before = set(glob.glob(root))
+    extract = wrangle.business_wrangle_extract(spark, tables).orderBy("line_no").collect()
+    (run,) = set(glob.glob(root)) - before
+    (csv_file,) = glob.glob(os.path.join(run, "extract", "csv", "part-*.csv"))
+    with open(csv_file, encoding="utf-8") as fh:
+        assert fh.readline().strip() == "name,state,city,review_count"
+    (array_file,) = [f for f in glob.glob(os.path.join(run, "extract", "json_array", "part-*")) if os.path.getsize(f)]
+    with open(array_file, encoding="utf-8") as fh:
+        objects = json.load(fh)
+    assert [o["name"] for o in objects] == [r.name for r in extract]
+    assert [o["review_count"] for o in objects] == [r.review_count for r in extract]
+    (keyed_file,) = [f for f in glob.glob(os.path.join(run, "extract", "keyed_json", "part-*")) if os.path.getsize(f)]
+    with open(keyed_file, encoding="utf-8") as fh:
+        keyed = json.load(fh)
+    assert list(keyed) == [f"Business {i:02d}" for i in range(1, len(extract) + 1)]
+    assert [keyed[f"Business {i:02d}"]["name"] for i in range(1, len(extract) + 1)] == [r.name or "" for r in extract]
+    assert all(isinstance(v, str) for rec in keyed.values() for v in rec.values())
