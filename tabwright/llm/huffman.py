@@ -69,16 +69,13 @@ class Code:
         starts = ends - lengths
         word = starts >> 6
         shift = 64 - (starts & 63) - lengths
-        here = np.where(
-            shift >= 0,
-            codes << np.maximum(shift, 0).astype(np.uint64),
-            codes >> np.maximum(-shift, 0).astype(np.uint64),
-        )
+        over = np.flatnonzero(shift < 0)  # codes that end in the next word
+        here = codes << np.maximum(shift, 0).astype(np.uint64)
+        here[over] = codes[over] >> (-shift[over]).astype(np.uint64)
         out = np.zeros(int(word[-1]) + 2, np.uint64)
         # codes are shorter than a word, so one starts in every word
         first = np.flatnonzero(np.diff(word, prepend=-1))
         out[: int(word[-1]) + 1] = np.add.reduceat(here, first)
-        over = np.flatnonzero(shift < 0)
         out[word[over] + 1] += codes[over] << (64 + shift[over]).astype(np.uint64)
         return out.astype(">u8").tobytes()[: -(-int(ends[-1]) // 8)], starts[::STRIDE]
 

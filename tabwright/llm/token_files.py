@@ -67,10 +67,10 @@ def write_token_files(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for value in batch.column(0):
-                found = np.bincount(np.frombuffer(value.as_buffer(), packed), minlength=len(total))
-                found[: len(total)] += total
-                total = found
+            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), packed)
+            found = np.bincount(ids, minlength=len(total))
+            found[: len(total)] += total
+            total = found
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
 

@@ -48,7 +48,7 @@ class Encoder:
     starts anew when it is full.
     """
 
-    def __init__(self, path: str, max_pieces: int = 1_000_000):
+    def __init__(self, path: str, max_pieces: int = 1_400_000):
         self.max_pieces = max_pieces
         self.special: list[str] = []
         self.spaced: _Pieces | None = None
@@ -107,14 +107,15 @@ class _Pieces(dict):
         self.marks: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
+        if word.isalpha():
+            ids = self[word] = self._merged(self.prefix + word)
+            return ids
         before, line_break, rest = word.rpartition("\n")
         letters = word.rstrip(punctuation)
         if line_break and before and rest and not before[-1].isspace() and not rest[0].isspace():
             ids = self[before] + self.after_break["\n"] + self.after_break[rest]
         elif not letters.isalpha():
             ids = self.whole(self.prefix + word)
-        elif letters == word:
-            ids = self._merged(self.prefix + word)
         else:
             mark = word[len(letters) :]
             if mark not in self.marks:
