@@ -87,14 +87,23 @@ class Encoder:
     def __call__(self, text: str | None) -> bytes:
         """The ids of one text; a null text counts as empty."""
         text = text or ""
-        if self.spaced is None or _TANGLED.search(text) or any(s in text for s in self.special):
+        if self.spaced is None or any(s in text for s in self.special):
             return self._whole(text)
         if len(self.spaced) + len(self.plain) > self.max_pieces:
             for pieces in (self.spaced, self.plain):
                 pieces.clear()
                 pieces.marks.clear()
         first, *words = text.split(" ")
-        return self.plain[first] + b"".join(map(self.spaced.__getitem__, words))
+        try:
+            return self.plain.of(first) + b"".join(map(self.spaced.__getitem__, words))
+        except _BlankEdge:
+            if _TANGLED.search(text):
+                return self._whole(text)
+            return self.plain.of(first) + b"".join(map(self.spaced.of, words))
+
+
+class _BlankEdge(Exception):
+    """A word is empty or has white space at an end, so several spaces may belong together."""
 
 
 class _Pieces(dict):
@@ -110,10 +119,14 @@ class _Pieces(dict):
         if word.isalpha():
             ids = self[word] = self._merged(self.prefix + word)
             return ids
+        if not word.strip() or word[0].isspace() or word[-1].isspace():
+            raise _BlankEdge
         before, line_break, rest = word.rpartition("\n")
         letters = word.rstrip(punctuation)
-        if line_break and before and rest and not before[-1].isspace() and not rest[0].isspace():
-            ids = self[before] + self.after_break["\n"] + self.after_break[rest]
+        if line_break and not before[-1].isspace() and not rest[0].isspace():
+            if "\n" not in self.marks:
+                self.marks["\n"] = self.whole("\n")
+            ids = self[before] + self.marks["\n"] + self.after_break[rest]
         elif not letters.isalpha():
             ids = self.whole(self.prefix + word)
         else:
@@ -124,6 +137,13 @@ class _Pieces(dict):
         self[word] = ids
         return ids
 
+    def of(self, word: str) -> bytes:
+        """The ids of any word, also of one with white space at an end."""
+        try:
+            return self[word]
+        except _BlankEdge:
+            return self.whole(self.prefix + word)
+
     def _merged(self, piece: str) -> bytes:
         """The ids of a piece that the library would not cut before merging."""
         if piece.isascii():
