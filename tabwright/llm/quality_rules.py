@@ -165,7 +165,9 @@ def clean_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     documents carry ``n_chars`` it is set to the new length.
     """
     measured = measure(docs.select(F.struct(*_quoted(docs)).alias("doc"), F.col(text).alias("text")))
-    cleaned = measured.where(is_kept(F.col("quality"))).select("doc", "quality.clean_text")
+    # a plain filter would be pushed below the measuring and do it twice
+    passed = F.filter(F.array("quality"), lambda quality: is_kept(quality))
+    cleaned = measured.select("doc", F.explode(passed).alias("quality")).select("doc", "quality.clean_text")
     return cleaned.select(
         *(
             F.col("clean_text").alias(c)
