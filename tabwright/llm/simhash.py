@@ -80,9 +80,10 @@ def near_links(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
         )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        arrived = list(batches)
+        if not arrived:
             return
+        table = pa.Table.from_batches(arrived)
         band, bits, codes = (column.to_numpy() for column in table.columns)
         _, groups = np.unique(np.stack([band.astype(np.int64), bits]), axis=1, return_inverse=True)
         a, b = linked_groups(groups.reshape(-1), codes.view(np.uint64), max_bits)

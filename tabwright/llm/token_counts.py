@@ -82,6 +82,7 @@ def count_tokens(
             )
 
     found = texts.select("digest", "text").mapInArrow(encode, "digest binary, n_tokens long")
+    found = found.dropDuplicates(["digest"])  # rows repeated with their id come in twice
     found.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode(
         "append"
     ).parquet(cache)
