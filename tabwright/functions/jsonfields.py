@@ -21,9 +21,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# An object put after a line's own, to see that the parser read the line to its end.
+_END = '{"end of line":"reached"}'
+
+# A number as JSON or plain text writes it.
+_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def json_record(line) -> Column:
-    """The line as a text-valued map, or NULL when it is not one JSON object."""
-    return F.from_json(_col(line), RECORD_TYPE)
+    """The line as a text-valued map, or NULL when it is not exactly one JSON object.
+
+    The parser stops after the first value, so the line is read as an array that it shares with
+    an end mark: text after the object, a second object or a closing bracket loses the mark.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    both = F.from_json(F.concat(F.lit("["), _col(line), F.lit(f",{_END}]")), f"array<{RECORD_TYPE}>", strict)
+    whole = (F.size(both) == 2) & F.map_contains_key(F.get(both, F.lit(1)), F.lit("end of line"))
+    return F.when(whole, F.get(both, F.lit(0)))
 
 
 def json_text(record, key: str) -> Column:
@@ -38,6 +52,7 @@ def json_number(record, key: str, type_: str) -> Column:
     Integral types also take a whole number written with a fraction (``"57.0"``).
     """
     text = F.trim(json_text(record, key))
+    text = F.when(text.rlike(_NUMBER), text)
     direct = text.try_cast(type_)
     if type_ in ("double", "float"):
         return direct

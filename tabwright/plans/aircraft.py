@@ -25,48 +25,65 @@ KEYS = ["icao"]
 ORDER = ["pos_time", "lat", "lon"]
 HOUR_MS = 3_600_000
 # Reports per slice of an aircraft's track: the largest group a window sorts in one task.
-ROWS_PER_BUCKET = 100_000
+# Length of the time slices into which every track is cut.
+SLICE_MS = 6 * 3_600_000
 
 
 def positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "aircraft_positions")
 
 
-def usable(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, min_bucket_ms: int = 1_000) -> DataFrame:
-    """Positions with a fix time and both coordinates, with ``__bucket``, the slice of its
-    aircraft's track that bounds each group of rows. Nothing else is filtered: fixes at
-    (0, 0) and repeated reports count, and icao is compared exactly.
+def usable(df: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
+    """Positions with a fix time and both coordinates, with ``__bucket``, the slice of time
+    they lie in. Nothing else is filtered: fixes at (0, 0) and repeated reports count, and
+    icao is compared exactly.
 
-    Bucket widths are set per aircraft from its report count and time span, so that a
-    bucket holds about ``rows_per_bucket`` reports: an aircraft holding a third of all rows
-    is cut into many narrow slices, while a short track stays in one. The per-aircraft
-    table has one row per aircraft (ICAO codes are 24-bit, so it is bounded), and the
-    width is constant per aircraft, so buckets never decrease along its track.
+    Slices are fixed stretches of the clock, so an aircraft that flies all week is spread over
+    many tasks without looking at its track first, and a report with a stray time only gets a
+    slice of its own.
     """
-    kept = df.filter(
+    return df.filter(
         F.col("pos_time").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    ).withColumn("__bucket", F.floor(F.col("pos_time") / F.lit(slice_ms)))
+
+
+def flown(fixes: DataFrame, radius: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Positions, legs and distance of each aircraft over its :func:`usable` fixes.
+
+    The legs inside a slice are summed there, after the only shuffle of the fixes; the legs
+    between slices come from the last fix of one and the first of the next.
+    """
+    slice_keys = ["icao", "__bucket"]
+    following = Window.partitionBy(*slice_keys).orderBy(*ORDER)
+    fix = F.struct(*ORDER)
+    slices = (
+        fixes.select(*slice_keys, *ORDER, F.lead(fix).over(following).alias("next"))
+        .withColumn("km", haversine_km("lon", "lat", F.col("next.lon"), F.col("next.lat"), radius))
+        .groupBy(*slice_keys)
+        .agg(
+            F.count(F.lit(1)).alias("positions"),
+            F.sum("km").alias("km"),
+            F.min(fix).alias("first"),
+            F.max(fix).alias("last"),
+        )
     )
-    spans = kept.groupBy("icao").agg(
-        F.count(F.lit(1)).alias("__n"),
-        (F.max("pos_time") - F.min("pos_time") + 1).alias("__span"),
-    )
-    width = F.greatest(
-        F.lit(min_bucket_ms).cast("bigint"),
-        F.ceil(F.col("__span") * F.lit(rows_per_bucket) / F.col("__n")).cast("bigint"),
+    later = F.lead("first").over(Window.partitionBy("icao").orderBy("__bucket"))
+    joined = slices.withColumn("next", later).withColumn(
+        "border_km",
+        haversine_km(F.col("last.lon"), F.col("last.lat"), F.col("next.lon"), F.col("next.lat"), radius),
     )
-    widths = spans.select("icao", width.alias("__width"))
-    return (
-        kept.join(widths, "icao")
-        .withColumn("__bucket", F.floor(F.col("pos_time") / F.col("__width")))
-        .drop("__width")
+    return joined.groupBy("icao").agg(
+        F.sum("positions").alias("positions"),
+        (F.sum("positions") - 1).alias("legs"),
+        (F.coalesce(F.sum("km"), F.lit(0.0)) + F.coalesce(F.sum("border_km"), F.lit(0.0))).alias("distance_km"),
     )
 
 
-def tracked(df: DataFrame, radius: float = EARTH_RADIUS_KM, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def tracked(df: DataFrame, radius: float = EARTH_RADIUS_KM, slice_ms: int = SLICE_MS) -> DataFrame:
     """Usable positions in track order (pos_time, then lat, then lon) with ``seq`` from 1
     per aircraft, the next position, and ``leg_km``, the length of the leg starting here
     (NULL at an aircraft's last position)."""
-    t = sequence_track(usable(df, rows_per_bucket), KEYS, ORDER, "__bucket", carry=ORDER, materialize=True)
+    t = sequence_track(usable(df, slice_ms), KEYS, ORDER, "__bucket", carry=ORDER, materialize=True)
     return t.withColumn(
         "leg_km",
         F.when(
@@ -98,11 +115,11 @@ SELECT pos_id, icao, f_seen, pos_time, lat, lon FROM aircraft_positions
 
 
 def aircraft_legs(
-    spark: SparkSession, tables_dir: str, radius: float = EARTH_RADIUS_KM, rows_per_bucket: int = ROWS_PER_BUCKET
+    spark: SparkSession, tables_dir: str, radius: float = EARTH_RADIUS_KM, slice_ms: int = SLICE_MS
 ) -> DataFrame:
     """One row per leg between consecutive usable positions of an aircraft, with its
     great-circle length."""
-    t = tracked(positions(spark, tables_dir), radius, rows_per_bucket)
+    t = tracked(positions(spark, tables_dir), radius, slice_ms)
     return t.filter(F.col("leg_km").isNotNull()).select(
         "icao",
         F.col("seq").alias("leg_no"),
@@ -136,13 +153,13 @@ def aircraft_leg_speeds(
     tables_dir: str,
     max_kmh: float = 1200.0,
     radius: float = EARTH_RADIUS_KM,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    slice_ms: int = SLICE_MS,
 ) -> DataFrame:
     """Implied ground speed of every leg: its great-circle length over the time between its
     fixes. A leg is flagged ``implausible`` when that speed exceeds ``max_kmh`` or when the
     aircraft moves without time passing; such legs point at bad fixes or mixed-up codes.
     ``speed_kmh`` is NULL for a leg of zero duration."""
-    t = tracked(positions(spark, tables_dir), radius, rows_per_bucket)
+    t = tracked(positions(spark, tables_dir), radius, slice_ms)
     hours = (F.col("next_pos_time") - F.col("pos_time")) / F.lit(float(HOUR_MS))
     speed = F.when(hours > 0, F.col("leg_km") / hours)
     implausible = F.coalesce(speed > max_kmh, (hours == 0) & (F.col("leg_km") > 0))
@@ -171,16 +188,11 @@ AIRCRAFT_LEG_SPEEDS_SQL = _LEG_SPEEDS_TEMPLATE.format(legs=AIRCRAFT_LEGS_SQL)
 
 
 def aircraft_distance(
-    spark: SparkSession, tables_dir: str, radius: float = EARTH_RADIUS_KM, rows_per_bucket: int = ROWS_PER_BUCKET
+    spark: SparkSession, tables_dir: str, radius: float = EARTH_RADIUS_KM, slice_ms: int = SLICE_MS
 ) -> DataFrame:
     """Total great-circle distance per aircraft over the legs between consecutive usable
     positions: positions, legs = positions - 1, distance_km (0 for one position)."""
-    t = tracked(positions(spark, tables_dir), radius, rows_per_bucket)
-    return t.groupBy("icao").agg(
-        F.count(F.lit(1)).alias("positions"),
-        (F.count(F.lit(1)) - 1).alias("legs"),
-        F.coalesce(F.sum("leg_km"), F.lit(0.0)).alias("distance_km"),
-    )
+    return flown(usable(positions(spark, tables_dir), slice_ms), radius)
 
 
 AIRCRAFT_DISTANCE_SQL = f"""
@@ -193,11 +205,11 @@ FROM p GROUP BY p.icao
 
 
 def aircraft_cumulative_distance(
-    spark: SparkSession, tables_dir: str, radius: float = EARTH_RADIUS_KM, rows_per_bucket: int = ROWS_PER_BUCKET
+    spark: SparkSession, tables_dir: str, radius: float = EARTH_RADIUS_KM, slice_ms: int = SLICE_MS
 ) -> DataFrame:
     """Distance flown so far at every usable position: the sum of the legs ending at or
     before it (0 at the first position)."""
-    t = tracked(positions(spark, tables_dir), radius, rows_per_bucket)
+    t = tracked(positions(spark, tables_dir), radius, slice_ms)
     # Order by the assigned seq: repeated reports tie on (pos_time, lat, lon), and the sum
     # must follow the same order as the numbering.
     c = running_sum(t, KEYS, ["seq"], "__bucket", "leg_km", "cumulative_km", include_current=False)
@@ -214,11 +226,11 @@ FROM p LEFT JOIN legs ON p.icao = legs.icao AND p.seq = legs.seq
 
 
 def aircraft_track_downsample(
-    spark: SparkSession, tables_dir: str, size: int = 100, rows_per_bucket: int = ROWS_PER_BUCKET
+    spark: SparkSession, tables_dir: str, size: int = 100, slice_ms: int = SLICE_MS
 ) -> DataFrame:
     """Each aircraft's track in blocks of ``size`` consecutive positions (the last may be
     shorter): positions, time span, mean place and spread per block."""
-    t = sequence_track(usable(positions(spark, tables_dir), rows_per_bucket), KEYS, ORDER, "__bucket")
+    t = sequence_track(usable(positions(spark, tables_dir), slice_ms), KEYS, ORDER, "__bucket")
     lat, lon = F.col("lat").cast("double"), F.col("lon").cast("double")
     return block_summary(
         t,
@@ -256,21 +268,22 @@ def validation_reason():
         .when(lat.isNull() | lon.isNull(), F.lit("no_place"))
         .when((lat == 0) & (lon == 0), F.lit("null_island"))
         .when(~lat.between(-90, 90) | ~lon.between(-180, 180), F.lit("out_of_range"))
-        .when(~F.coalesce(F.col("icao").rlike("^[0-9A-F]{6}$"), F.lit(False)), F.lit("bad_icao"))
+        .when(~F.coalesce(F.col("icao").rlike(r"\A[0-9A-F]{6}\z"), F.lit(False)), F.lit("bad_icao"))
     )
 
 
 def aircraft_position_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check position reports and quarantine the failing ones with their first failed rule.
-    One pass over the reports writes valid rows unchanged to ``kind=clean`` (beside an
-    empty ``reason`` column the two partitions share) and failing rows with their reason
-    to ``kind=quarantine``; returns the quarantine's (pos_id, reason)."""
+    Valid rows are written unchanged to ``clean``, failing rows with their reason to
+    ``quarantine``; returns the quarantine's (pos_id, reason)."""
     out = fresh_dir(spark, "aircraft_position_validation")
+    reports = positions(spark, tables_dir)
     reason = validation_reason()
-    positions(spark, tables_dir).withColumn("reason", reason).withColumn(
-        "kind", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    ).write.partitionBy("kind").parquet(out)
-    return spark.read.parquet(os.path.join(out, "kind=quarantine")).select("pos_id", "reason")
+    reports.where(reason.isNull()).write.parquet(os.path.join(out, "clean"))
+    failing = reports.where(reason.isNotNull()).withColumn("reason", reason)
+    quarantine = os.path.join(out, "quarantine")
+    failing.write.parquet(quarantine)
+    return spark.read.schema(failing.schema).parquet(quarantine).select("pos_id", "reason")
 
 
 AIRCRAFT_POSITION_VALIDATION_SQL = """
@@ -332,13 +345,13 @@ def track_series(
     start: float = 15.0,
     lo: float = 0.0,
     hi: float = 24.0,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    slice_ms: int = SLICE_MS,
 ) -> DataFrame:
     """One series per aircraft: sample i is its i-th usable position and its step is the
     latitude. ``level`` = start + sum of steps 1..i; ``x`` spreads the n samples evenly over
     [lo, hi] (lo when n = 1); ``n`` is the series length."""
     t = sequence_track(
-        usable(df, rows_per_bucket), KEYS, ORDER, "__bucket", total="n", materialize=True
+        usable(df, slice_ms), KEYS, ORDER, "__bucket", total="n", materialize=True
     )
     t = t.withColumn("step", F.col("lat").cast("double"))
     t = running_sum(t, KEYS, ["seq"], "__bucket", "step", "__cum", include_current=True)
@@ -383,11 +396,11 @@ def series_summary(
     tables_dir: str,
     start: float = 15.0,
     size: int = 100,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    slice_ms: int = SLICE_MS,
 ) -> DataFrame:
     """Summarise each aircraft's stand-in random walk: running level from ``start``, an even
     axis from 0 to 24, and blocks of ``size`` samples."""
-    series = track_series(positions(spark, tables_dir), start, rows_per_bucket=rows_per_bucket)
+    series = track_series(positions(spark, tables_dir), start, slice_ms=slice_ms)
     return series_blocks(series, size)
 
 

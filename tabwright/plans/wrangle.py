@@ -22,6 +22,7 @@ from tabwright.operators.relational import extract_flags
 from tabwright.plans.reports import write_report
 from tabwright.session import fresh_dir, read_table
 from tabwright.sources import business_lines as bl
+from tabwright.sources.schemas import BUSINESS_LINE
 from tabwright.sources.files import (
     read_csv,
     with_file_order,
@@ -45,10 +46,9 @@ def clean_records(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- ingest and quarantine
 
 
-def ingest_lines(lines: DataFrame, path: str, extra_partitions=()) -> tuple[str, str]:
+def ingest_lines(lines: DataFrame, path: str, extra_partitions=()) -> None:
     """Parse raw lines once and write typed records and rejected lines in the same pass,
-    as the two partitions ``kind=record`` and ``kind=reject`` of one output. Returns the
-    paths of the typed table and of the rejects.
+    as the two partitions ``kind=record`` and ``kind=reject`` of one output.
 
     ``extra_partitions`` names further partition columns of ``lines`` (a stream's batch
     id); the partitions a write produces then replace any earlier copy of themselves.
@@ -66,7 +66,14 @@ def ingest_lines(lines: DataFrame, path: str, extra_partitions=()) -> tuple[str,
     if extra:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
-    return os.path.join(path, "kind=record"), os.path.join(path, "kind=reject")
+
+
+def ingested_records(spark: SparkSession, path: str) -> DataFrame:
+    """The typed records that :func:`ingest_lines` wrote to ``path``; none where no line was a
+    record."""
+    fields = bl.with_record(spark.createDataFrame([], BUSINESS_LINE)).select("line_no", *bl.typed_fields())
+    stored = spark.read.schema(fields.withColumn("kind", F.lit("record")).schema).parquet(path)
+    return stored.where(F.col("kind") == "record").select(*fields.columns)
 
 
 def business_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,8 +81,8 @@ def business_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines that are not JSON records (line_no and text) to a reject output. Every record
     line gives one row: nothing is dropped for sentinel text, repetition or age."""
     out = fresh_dir(spark, "business_lines_ingest")
-    typed, _ = ingest_lines(raw_lines(spark, tables_dir), out)
-    return spark.read.parquet(typed).drop("line")
+    ingest_lines(raw_lines(spark, tables_dir), out)
+    return ingested_records(spark, out)
 
 
 def business_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,7 +117,7 @@ def test_sorted_queries_keep_their_order(spark, data_root):
 def test_tracks_cut_into_many_slices_give_the_same_rows(spark, data_root, ducks, job, sql):
     # Twenty reports per slice cut the circling aircraft's week into hundreds of slices.
     tables = os.path.join(data_root, "sf0.001")
-    got = bag(job(spark, tables, rows_per_bucket=20).collect())
+    got = bag(job(spark, tables, slice_ms=600_000).collect())
     assert got == bag(ducks["sf0.001"].execute(sql).fetchall())
 
 
