@@ -100,7 +100,7 @@ def anova_from_moments(moments: DataFrame) -> DataFrame:
         F.sum(F.col("n") * F.col("vp")).alias("ssw"),
     )
     df1 = F.col("k") - 1
-    df2 = F.col("N") - F.col("k")
+    df2 = F.coalesce(F.col("N"), F.lit(0)) - F.col("k")
     ok = (F.col("k") >= 2) & (df2 > 0) & (F.col("ssw") > 0)
     f = F.when(ok, (F.col("ssb") / df1) / (F.col("ssw") / df2))
     out = totals.select(
@@ -138,45 +138,32 @@ def box_summary(
     """Quartiles (linear interpolation at 1 + (n-1)p), whiskers at the most extreme values
     inside ``whis`` IQRs of the box, and the number of outliers, per group.
 
-    The exact ``percentile`` keeps one counter per distinct value, which suits ratings with
-    few distinct values; use :func:`approx_quartiles` for continuous columns. The per-group
-    fences form a table with one row per group and are joined back for the second pass.
+    Rows are counted once per group and distinct value, and everything is taken from those
+    counts: one scan, and no row meets its group again. A group's distinct values are held
+    together, which suits ratings; use :func:`approx_quartiles` for continuous columns.
     """
     keys = _cols(keys)
-    v = F.col(value).cast("double")
-    vals = df.select(*keys, v.alias("__v")).filter(F.col("__v").isNotNull())
-    q = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("__v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"),
-    )
-    q = q.select(
+    v = F.col(value).cast("double").alias("__v")
+    tally = df.select(*keys, v).where("__v is not null").groupBy(*keys, "__v").agg(F.count("*").alias("__n"))
+    quartiles = F.percentile("__v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("__n"))
+    groups = tally.groupBy(*keys).agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).alias("n"),
+        quartiles.alias("__q"),
+        F.collect_list(F.struct("__v", "__n")).alias("__values"),
+    )
+    q1, median, q3 = (F.col("__q")[i] for i in range(3))
+    reach = whis * (q3 - q1)
+    inside = F.filter("__values", lambda x: x["__v"].between(q1 - reach, q3 + reach))
+    kept = F.aggregate(inside, F.lit(0).cast("bigint"), lambda total, x: total + x["__n"])
+    return groups.select(
         *keys,
         "n",
-        F.col("__q")[0].alias("q1"),
-        F.col("__q")[1].alias("median"),
-        F.col("__q")[2].alias("q3"),
-    )
-    iqr = F.col("q3") - F.col("q1")
-    fences = q.withColumn("__lo", F.col("q1") - whis * iqr).withColumn(
-        "__hi", F.col("q3") + whis * iqr
-    )
-    joined = vals.join(fences.select(*keys, "__lo", "__hi"), keys, "inner") if keys else \
-        vals.join(fences.select("__lo", "__hi"))
-    inside = (F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi"))
-    whiskers = (joined.groupBy(*keys) if keys else joined.groupBy()).agg(
-        F.min(F.when(inside, F.col("__v"))).alias("lower_whisker"),
-        F.max(F.when(inside, F.col("__v"))).alias("upper_whisker"),
-        F.count(F.when(~inside, F.lit(1))).alias("outliers"),
-    )
-    return (q.join(whiskers, keys, "inner") if keys else q.join(whiskers)).select(
-        *keys,
-        F.col("n").cast("bigint"),
-        "q1",
-        "median",
-        "q3",
-        "lower_whisker",
-        "upper_whisker",
-        F.col("outliers").cast("bigint"),
+        q1.alias("q1"),
+        median.alias("median"),
+        q3.alias("q3"),
+        F.array_min(inside)["__v"].alias("lower_whisker"),
+        F.array_max(inside)["__v"].alias("upper_whisker"),
+        (F.col("n") - kept).alias("outliers"),
     )
 
 

@@ -127,3 +127,18 @@ def test_first_clean_records_without_writing(spark, data_root, ducks):
         "line_no", "business_id", "name", "state", "city", "review_count", "stars"
     )
     assert bag(got.collect()) == bag(ducks["sf0.001"].execute(wrangle.BUSINESS_WRANGLE_SPLIT_SQL).fetchall())
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "descending"),
+    [
+        (films.films_mentioning_in_order, "title", False),
+        (films.avg_length_by_rating, 0, False),
+        (films.customers_in_district, "last_name", True),
+        (films.films_of_actor, "title", True),
+    ],
+)
+def test_film_reports_come_in_their_stated_order(spark, data_root, job, column, descending):
+    values = [row[column] for row in job(spark, os.path.join(data_root, "sf0.1")).collect()]
+    values = [v.lower() if isinstance(v, str) else v for v in values]  # names sort regardless of case
+    assert len(values) > 1 and values == sorted(values, reverse=descending)
