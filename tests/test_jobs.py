@@ -221,13 +221,13 @@ def test_validation_splits_every_report_into_clean_or_quarantine(spark, data_roo
     before = set(glob.glob(root))
     failing = aircraft.aircraft_position_validation(spark, tables)
     (run,) = set(glob.glob(root)) - before
-    clean = spark.read.parquet(os.path.join(run, "kind=clean"))
+    clean = spark.read.parquet(os.path.join(run, "clean"))
     total = aircraft.positions(spark, tables)
     assert clean.count() + failing.count() == total.count()
-    assert clean.filter(clean.reason.isNotNull()).count() == 0
+    assert clean.columns == total.columns
     assert clean.select("pos_id").intersect(failing.select("pos_id")).count() == 0
     columns = [c for c in total.columns]
-    assert sorted(clean.drop("reason").select(*columns).collect()) == sorted(
+    assert sorted(clean.select(*columns).collect()) == sorted(
         total.join(failing.select("pos_id"), "pos_id", "left_anti").select(*columns).collect()
     )
 
