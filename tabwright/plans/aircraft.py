@@ -24,7 +24,6 @@ from tabwright.sources.schemas import POSITION_REPORT
 KEYS = ["icao"]
 ORDER = ["pos_time", "lat", "lon"]
 HOUR_MS = 3_600_000
-# Reports per slice of an aircraft's track: the largest group a window sorts in one task.
 # Length of the time slices into which every track is cut.
 SLICE_MS = 6 * 3_600_000
 
@@ -259,17 +258,19 @@ FROM p GROUP BY 1, 2
 """
 
 
-def validation_reason():
+def validation_reason(check_code: bool = True):
     """The first rule a position report fails, or NULL: no_time, no_place, null_island,
-    out_of_range, bad_icao (not exactly six characters of 0-9 and upper-case A-F)."""
+    out_of_range and, with ``check_code``, bad_icao (not exactly six characters of 0-9 and
+    upper-case A-F)."""
     lat, lon = F.col("lat"), F.col("lon")
-    return (
+    reason = (
         F.when(F.col("pos_time").isNull(), F.lit("no_time"))
         .when(lat.isNull() | lon.isNull(), F.lit("no_place"))
         .when((lat == 0) & (lon == 0), F.lit("null_island"))
         .when(~lat.between(-90, 90) | ~lon.between(-180, 180), F.lit("out_of_range"))
-        .when(~F.coalesce(F.col("icao").rlike(r"\A[0-9A-F]{6}\z"), F.lit(False)), F.lit("bad_icao"))
     )
+    good_code = F.coalesce(F.col("icao").rlike(r"\A[0-9A-F]{6}\z"), F.lit(False))
+    return reason.when(~good_code, F.lit("bad_icao")) if check_code else reason
 
 
 def aircraft_position_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

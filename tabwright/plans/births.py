@@ -1,4 +1,4 @@
-"""Birth records: counts per state."""
+"""Birth records: counts and weights per state, and what birth weight depends on."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.operators.regression import linear_regression
 from tabwright.plans.reports import write_report
 from tabwright.session import fresh_dir, read_table
 
@@ -71,3 +72,14 @@ SELECT state, birth_year, count(*) AS births, count(weight_pounds) AS weighed,
        avg(mother_age) AS mean_mother_age, avg(CAST(is_male AS DOUBLE)) AS male_share
 FROM births WHERE state IS NOT NULL GROUP BY state, birth_year
 """
+
+
+def birth_weight_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How birth weight depends on the mother's age, the number of children born together and the
+    child's sex (1 for a boy): coefficients, standard errors and t values of a linear
+    regression over all births for which these are known."""
+    births = read_table(spark, tables_dir, "births").select(
+        "weight_pounds", "mother_age", "plurality", F.col("is_male").cast("int").alias("is_male")
+    )
+    fit = linear_regression(births, "weight_pounds", ["mother_age", "plurality", "is_male"])
+    return fit.withColumnRenamed("n", "births")

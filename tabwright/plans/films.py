@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.text import contains_in_order, equals_ignore_case
+from tabwright.operators.separation import degrees_from
 from tabwright.session import read_table
 
 
@@ -177,3 +178,36 @@ JOIN film f ON f.film_id = fa.film_id
 WHERE lower(a.last_name) = 'cage'
 ORDER BY lower(f.title) DESC
 """
+
+
+def actor_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many shared films separate every actor from the busiest one, NULL where no chain of
+    films leads there. The busiest actor has the most distinct films, ties going to the smallest
+    id; chains may pass through people whom the actor table lacks."""
+    actor = read_table(spark, tables_dir, "actor").select("actor_id", "first_name", "last_name")
+    cast = read_table(spark, tables_dir, "film_actor").select("actor_id", "film_id")
+    films = cast.groupBy("actor_id").agg(F.count_distinct("film_id").alias("films"))
+    busiest = (
+        actor.join(films, "actor_id", "left")
+        .orderBy(F.col("films").desc_nulls_last(), "actor_id")
+        .select("actor_id")
+        .limit(1)
+    )
+    degrees = degrees_from(busiest, cast, "actor_id", "film_id")
+    return actor.join(degrees, "actor_id", "left")
+
+
+ACTOR_SEPARATION_SQL = """
+WITH RECURSIVE links AS (SELECT DISTINCT actor_id, film_id FROM film_actor),
+busiest AS (
+  SELECT a.actor_id FROM actor a LEFT JOIN links l ON l.actor_id = a.actor_id
+  GROUP BY a.actor_id ORDER BY count(l.film_id) DESC, a.actor_id LIMIT 1),
+met AS (SELECT DISTINCT a.actor_id AS a, b.actor_id AS b FROM links a JOIN links b USING (film_id)),
+walk AS (
+  SELECT actor_id, 0 AS degree FROM busiest
+  UNION
+  SELECT met.b, walk.degree + 1 FROM walk JOIN met ON met.a = walk.actor_id
+  WHERE walk.degree < (SELECT count(DISTINCT actor_id) FROM links))
+SELECT a.actor_id, a.first_name, a.last_name, min(walk.degree) AS degree
+FROM actor a LEFT JOIN walk ON walk.actor_id = a.actor_id GROUP BY ALL
+"""

@@ -40,7 +40,6 @@ def shared_dir(spark: SparkSession) -> str:
     if context is None or not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="tabwright-")
-    spark.conf.set("spark.checkpoint.dir", local)
     context.setCheckpointDir(local)
     return local
 

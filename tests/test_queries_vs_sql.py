@@ -8,7 +8,19 @@ import os
 
 import pytest
 
-from tabwright.plans import aircraft, births, business, exports, films, people, wrangle
+from tabwright.plans import (
+    aircraft,
+    api,
+    births,
+    business,
+    exports,
+    films,
+    history,
+    people,
+    places,
+    sightings,
+    wrangle,
+)
 from tabwright.streaming import jobs as streams
 from tests.conftest import bag, duck_for
 
@@ -73,6 +85,16 @@ CASES = [
     (people.delete_people_without_homeworld, people.DELETE_PEOPLE_WITHOUT_HOMEWORLD_SQL),
     (people.update_homeworld_by_name, people.UPDATE_HOMEWORLD_BY_NAME_SQL),
     (people.people_changes_snapshot, people.PEOPLE_CHANGES_SNAPSHOT_SQL),
+    (sightings.aircraft_sightings_job, sightings.AIRCRAFT_SIGHTINGS_JOB_SQL),
+    (streams.latest_position_stream, streams.LATEST_POSITION_STREAM_SQL),
+    (history.business_history_job, history.BUSINESS_HISTORY_JOB_SQL),
+    (history.rating_history_job, history.RATING_HISTORY_JOB_SQL),
+    (places.city_standard_job, places.CITY_STANDARD_JOB_SQL),
+    (places.open_businesses_by_hour, places.OPEN_BUSINESSES_BY_HOUR_SQL),
+    (places.restaurant_rivals, places.RESTAURANT_RIVALS_SQL),
+    (api.api_product_flatten, api.API_PRODUCT_FLATTEN_SQL),
+    (api.product_catalogue_job, api.PRODUCT_CATALOGUE_JOB_SQL),
+    (films.actor_separation, films.ACTOR_SEPARATION_SQL),
 ]
 
 SCALES = ["sf0.001", "odd"]
