@@ -21,6 +21,13 @@ import numpy as np
 #: A space between white space and more white space or the end: its token depends on both sides.
 _TANGLED = re.compile(r"\s (?:\s|\Z)")
 
+#: A line break with no other white space beside it: always a token piece of its own.
+_LINE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
+
+#: Longer pieces, in characters, hardly repeat; they are encoded each time, so that the number of
+#: cached pieces bounds the memory they take.
+_LONGEST_KEPT = 100
+
 #: The visible characters by which byte-level vocabularies write white space and control bytes:
 #: printable Latin-1 bytes stand for themselves, the others follow from code point 256 on.
 _WRITTEN = {
@@ -114,27 +121,25 @@ class _Pieces(dict):
     def __init__(self, prefix: str, whole: Callable[[str], bytes], merges):
         self.prefix, self.whole, self.merges = prefix, whole, merges
         self.marks: dict[str, bytes] = {}
+        self.line_break = whole("\n")
 
     def __missing__(self, word: str) -> bytes:
+        kept = len(word) <= _LONGEST_KEPT
         if word.isalpha():
-            ids = self[word] = self._merged(self.prefix + word)
-            return ids
-        if not word.strip() or word[0].isspace() or word[-1].isspace():
+            ids = self._merged(self.prefix + word)
+        elif not word.strip() or word[0].isspace() or word[-1].isspace():
             raise _BlankEdge
-        before, line_break, rest = word.rpartition("\n")
-        letters = word.rstrip(punctuation)
-        if line_break and not before[-1].isspace() and not rest[0].isspace():
-            if "\n" not in self.marks:
-                self.marks["\n"] = self.whole("\n")
-            ids = self[before] + self.marks["\n"] + self.after_break[rest]
-        elif not letters.isalpha():
+        elif "\n" in word and len(lines := _LINE_BREAK.split(word)) > 1:
+            ids = self.line_break.join([self[lines[0]], *map(self.after_break.__getitem__, lines[1:])])
+        elif not kept or not (letters := word.rstrip(punctuation)).isalpha():
             ids = self.whole(self.prefix + word)
         else:
             mark = word[len(letters) :]
             if mark not in self.marks:
                 self.marks[mark] = self._merged(mark)
             ids = self[letters] + self.marks[mark]
-        self[word] = ids
+        if kept:
+            self[word] = ids
         return ids
 
     def of(self, word: str) -> bytes:

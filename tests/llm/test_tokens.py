@@ -31,6 +31,14 @@ def test_ids_equal_the_librarys_for_any_white_space(library):
         assert np.frombuffer(encode(text), np.uint32).tolist() == library(text), repr(text)
 
 
+def test_many_lines_without_spaces_are_encoded_and_not_kept(library):
+    encode = Encoder(tokenizer_path("byte_bpe_50k.json"))
+    lines = [f"word{i % 700}" for i in range(5000)]
+    for text in ["\n".join(lines), "a " + "\n".join(lines), "\n".join(["\u8a9e\u6587\u3002" * 50] * 1200), "x" * 5000 + "!"]:
+        assert np.frombuffer(encode(text), np.uint32).tolist() == library(text)
+    assert sum(map(len, [*encode.plain, *encode.spaced])) < 10_000
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_other_tokenizers_encode_whole_texts(name):
     path = tokenizer_path(name)
