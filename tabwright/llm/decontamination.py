@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.common import union_all
-from tabwright.llm.edit_match import PassageFinder
+from tabwright.llm.edit_match import PassageFinder, PhraseFinder
 
 LEAKS = "doc_id long, item_id long, distance int, start long, end long, passage string"
 
@@ -28,17 +28,17 @@ def plain(text: str | None) -> str:
     return b" ".join((text or "").encode().translate(_PLAIN, _MARKS).split()).decode()
 
 
-def _blocks(items: DataFrame, item_id: str, text: str, min_chars: int, block_bytes: int) -> Iterator[dict]:
+def _blocks(items: DataFrame, item_id: str, text: str, block_bytes: int) -> Iterator[dict]:
     """The items' plain texts, a bounded share of them at a time."""
     rows = items.select(F.col(item_id).alias("id"), F.col(text).alias("text")).where(
-        F.length("text") >= min_chars
+        F.length("text") > 0
     )
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = 1 + size // block_bytes
     for block in range(n):
         some = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(n)) == block).collect()
         texts = {i: plain(row["text"]) for i, row in enumerate(some)}
-        texts = {i: t for i, t in texts.items() if len(t) >= min_chars}
+        texts = {i: t for i, t in texts.items() if t}
         if texts:
             yield {"ids": [row["id"] for row in some], "texts": texts}
 
@@ -57,8 +57,9 @@ def find_leaks(
 
     ``distance`` counts the edits, at most ``error_rate`` for each character of the item;
     ``start`` and ``end`` place ``passage`` in the plain text of the document (lower case, no
-    punctuation, single spaces). Items of fewer than ``min_chars`` plain characters are common
-    phrases rather than test material and are not searched; null and empty texts hold nothing.
+    punctuation, single spaces). Items of fewer than ``min_chars`` plain characters are
+    found only without edits and as whole words, since a few edits turn them into other phrases;
+    null and empty texts hold nothing.
     Repeated documents or items give repeated rows. ``block_bytes`` bounds the items that are
     sent to the tasks at once; documents are read once for each block.
     """
@@ -69,7 +70,11 @@ def find_leaks(
         shared = spark.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            finder, ids = PassageFinder(shared.value["texts"], error_rate), shared.value["ids"]
+            texts, ids = shared.value["texts"], shared.value["ids"]
+            finders = (
+                PassageFinder({i: t for i, t in texts.items() if len(t) >= min_chars}, error_rate),
+                PhraseFinder({i: t for i, t in texts.items() if len(t) < min_chars}),
+            )
             for batch in batches:
                 found: list[dict] = []
                 for doc, value in zip(batch.column(0), batch.column(1), strict=True):
@@ -83,6 +88,7 @@ def find_leaks(
                             "end": match.end,
                             "passage": compared[match.start : match.end],
                         }
+                        for finder in finders
                         for match in finder.find(compared)
                     )
                 yield pa.RecordBatch.from_pylist(found, schema=schema)
@@ -93,7 +99,7 @@ def find_leaks(
     schema = pa.schema(
         [("doc_id", pa.int64()), ("item_id", pa.int64()), ("distance", pa.int32()), *longs, ("passage", pa.string())]
     )
-    searched = [search(block) for block in _blocks(items, item_id, text, min_chars, block_bytes)]
+    searched = [search(block) for block in _blocks(items, item_id, text, block_bytes)]
     return union_all(searched) if searched else spark.createDataFrame([], LEAKS)
 
 

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
+from unicodedata import category
 
 import ahocorasick
 
+#: Characters of scripts that write no spaces between words: South-East Asian ones, kana and Han.
+_UNSPACED = re.compile(
+    r"[฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff]"
+)
+
 
 class Match(NamedTuple):
     item: int
@@ -104,3 +111,37 @@ class PassageFinder:
                     _, length = best_end(self.reversed[item], len(passage), back)
                     found[item] = Match(item, distance, end - length, end)
         return list(found.values())
+
+
+def _between_words(text: str, place: int) -> bool:
+    """Whether no word goes on across ``place``."""
+    beside = text[max(0, place - 1) : place + 1]
+    return (
+        place in (0, len(text))
+        or any(category(c)[0] not in "LMN" for c in beside)
+        or _UNSPACED.search(beside) is not None
+    )
+
+
+class PhraseFinder:
+    """Finds phrases that a text holds as they stand, as whole words."""
+
+    def __init__(self, phrases: dict[int, str]):
+        items: dict[str, list[int]] = {}
+        for item, phrase in phrases.items():
+            items.setdefault(phrase, []).append(item)
+        self.phrases = ahocorasick.Automaton()
+        for phrase, same in items.items():
+            self.phrases.add_word(phrase, (len(phrase), same))
+        self.phrases.make_automaton()
+
+    def find(self, text: str) -> list[Match]:
+        """The first match of each phrase that the text holds."""
+        if not len(self.phrases):
+            return []
+        found: dict[int, Match] = {}
+        for last, (length, items) in self.phrases.iter(text):
+            start, end = last + 1 - length, last + 1
+            if items[0] not in found and _between_words(text, start) and _between_words(text, end):
+                found |= {item: Match(item, 0, start, end) for item in items}
+        return list(found.values())

@@ -167,3 +167,19 @@ def test_leaking_documents_go_and_others_stay(spark, odd, none):
     assert decontamination.without_leaks(odd, items).count() == odd.count()
     assert decontamination.without_leaks(odd, items.limit(0)).count() == odd.count()
     assert decontamination.find_leaks(none, items).count() == 0
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    # questions and documents made up for this test
+    asked = [(1, "Who wrote it?"), (2, "who wrote it"), (3, "\u8c01\u5199\u7684"), (4, "?!"), (5, "cafe"), (6, "")]
+    items = spark.createDataFrame(asked, "item_id long, text string")
+    rows = [(1, "So: who wrote\nit?"), (2, "Who wrote items?"), (3, "\u4e66\u662f\u8c01\u5199\u7684\u5462"), (4, "cafe\u0301s ?!"), (5, "(Cafe).")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    leaks = decontamination.find_leaks(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.distance, r.passage) for r in leaks) == [
+        (1, 1, 0, "who wrote it"),
+        (1, 2, 0, "who wrote it"),
+        (3, 3, 0, "\u8c01\u5199\u7684"),
+        (5, 5, 0, "cafe"),
+    ]
+    assert {r.doc_id for r in decontamination.without_leaks(docs, items).collect()} == {2, 4}
