@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.common import union_all
-from tabwright.llm.edit_match import PassageFinder, PhraseFinder
+from tabwright.llm.edit_match import PhraseFinder, RewordedPassageFinder
 
 LEAKS = "doc_id long, item_id long, distance int, start long, end long, passage string"
 
@@ -55,7 +55,8 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and item whose text it holds with few edits.
 
-    ``distance`` counts the edits, at most ``error_rate`` for each character of the item;
+    ``distance`` counts the edits, at most ``error_rate`` for each character of the item
+    or those of one word replaced, added or left out;
     ``start`` and ``end`` place ``passage`` in the plain text of the document (lower case, no
     punctuation, single spaces). Items of fewer than ``min_chars`` plain characters are
     found only without edits and as whole words, since a few edits turn them into other phrases;
@@ -72,7 +73,7 @@ def find_leaks(
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts, ids = shared.value["texts"], shared.value["ids"]
             finders = (
-                PassageFinder({i: t for i, t in texts.items() if len(t) >= min_chars}, error_rate),
+                RewordedPassageFinder({i: t for i, t in texts.items() if len(t) >= min_chars}, error_rate),
                 PhraseFinder({i: t for i, t in texts.items() if len(t) < min_chars}),
             )
             for batch in batches:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from os.path import commonprefix
 from typing import NamedTuple
 from unicodedata import category
 
@@ -113,6 +114,67 @@ class PassageFinder:
         return list(found.values())
 
 
+def changed_word(passage: str, text: str) -> int:
+    """The length of the stretch at the start of ``text`` that is ``passage`` with one word
+    replaced, added or left out; 0 if there is none. The passage's word is at most half of it."""
+    length = len(text)
+    text += " "  # the last word may be left out where the text ends
+    same = len(commonprefix([passage, text]))
+    start = passage.rfind(" ", 0, same) + 1
+    # where a space is missing the word ends with the string
+    end = passage.find(" ", same) % (len(passage) + 1)
+    text_end = text.find(" ", start) % (len(text) + 1)
+    if same == len(passage) or 2 * (end - start) > len(passage):
+        return 0
+    for rest, place in ((passage[end:], text_end), (passage[end + 1 :], start), (passage[start:], text_end + 1)):
+        if text.startswith(rest, place):
+            return min(place + len(rest), length)
+    return 0
+
+
+class RewordedPassageFinder(PassageFinder):
+    """Finds also passages with one word replaced, added or left out, however long the word is.
+
+    A passage is cut between two words near its middle. Such a change leaves one of the halves
+    as it stands, and from there the rest is compared.
+    """
+
+    def __init__(self, passages: dict[int, str], error_rate: float):
+        super().__init__(passages, error_rate)
+        halves: dict[str, list[tuple[int, bool]]] = {}
+        for item, text in passages.items():
+            spaces = [i for i, character in enumerate(text) if character == " "]
+            if spaces:
+                cut = min(spaces, key=lambda i: abs(2 * i - len(text)))
+                halves.setdefault(text[:cut], []).append((item, True))
+                halves.setdefault(text[cut + 1 :], []).append((item, False))
+        self.halves = ahocorasick.Automaton()
+        for half, places in halves.items():
+            self.halves.add_word(half, (len(half), places))
+        self.halves.make_automaton()
+
+    def find(self, text: str) -> list[Match]:
+        """The best match of each passage within the budget, or else the first reworded one."""
+        found = {match.item: match for match in super().find(text)}
+        for last, (size, places) in self.halves.iter(text) if len(self.halves) else ():
+            for item, first in places:
+                if item in found:
+                    continue
+                passage = self.passages[item]
+                if first:
+                    start = last + 1 - size
+                    end = start + changed_word(passage, text[start : start + 2 * len(passage)])
+                else:
+                    end = last + 1
+                    start = end - changed_word(passage[::-1], text[max(0, end - 2 * len(passage)) : end][::-1])
+                if start < end:
+                    distance, length = best_end(self.bits[item], len(passage), text[start:end])
+                    end = start + length
+                    _, length = best_end(self.reversed[item], len(passage), text[start:end][::-1])
+                    found[item] = Match(item, distance, end - length, end)
+        return list(found.values())
+
+
 def _between_words(text: str, place: int) -> bool:
     """Whether no word goes on across ``place``."""
     beside = text[max(0, place - 1) : place + 1]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm import decontamination, line_dedup, quality_rules, simhash
 from tabwright.llm.components import components
-from tabwright.llm.edit_match import PassageFinder, _positions, best_end
+from tabwright.llm.edit_match import PassageFinder, RewordedPassageFinder, _positions, best_end
 from tabwright.llm.hamming import linked_groups
 
 
@@ -156,6 +156,27 @@ def test_every_passage_within_the_budget_is_found():
         assert found and found[0].distance <= 6
 
 
+def test_passages_with_one_changed_word_are_found():
+    passage = "which of these rivers made up for the test flows to the sea"
+    words = passage.split()
+    finder = RewordedPassageFinder({0: passage}, 0.06)
+    for i in range(len(words)):
+        for new in (["extraordinarily"], [], ["extraordinarily", words[i]]):
+            reworded = " ".join(words[:i] + new + words[i + 1 :])
+            for text in (reworded, f"before it {reworded} after it"):
+                (match,) = finder.find(text)
+                assert match.distance <= 16
+                assert match.distance == table_distance(passage, text[match.start : match.end])
+    clean = [
+        " ".join(words[:7]),
+        " ".join(words[7:]),
+        passage.replace("rivers", "mountains").replace("flows", "belongs"),
+        " ".join(words[7:] + words[:7]),
+        "which of these rivers made up for the most part of the border",
+    ]
+    assert [finder.find(text) for text in clean] == [[]] * len(clean)
+
+
 def test_leaking_documents_go_and_others_stay(spark, odd, none):
     item = "A question of some length, made up for this test, with an answer that nobody knows."
     items = spark.createDataFrame([(1, item), (2, "short"), (3, None)], "item_id long, text string")
