@@ -69,8 +69,17 @@ def _same(validator: str) -> Column:
     return F.col(f"response.{validator}") == F.col(validator)
 
 
+def _capture_key() -> Column:
+    """The record id as text; for a capture without one, a digest of its URL, time and headers."""
+    content = F.struct("url", F.unix_micros("fetched_at").alias("at"), "headers")
+    digest = F.sha2(F.to_json(content, {"ignoreNullFields": "false"}), 256)
+    return F.coalesce(F.col("record_id").cast("string"), digest)
+
+
 def match_revisits(captures: DataFrame, stretch_hours: int = 24) -> DataFrame:
-    """One row per revisit: ``record_id``, ``response_id`` and ``outcome``.
+    """One row per revisit: ``capture_key``, ``record_id``, ``response_id`` and ``outcome``.
+
+    ``capture_key`` tells revisits apart, also those without a record id.
 
     The response is the latest full one (status 200) fetched strictly before the revisit (status
     304) from the same canonical URL; of those fetched at one moment the one with the largest
@@ -80,9 +89,10 @@ def match_revisits(captures: DataFrame, stretch_hours: int = 24) -> DataFrame:
     """
     headers = plain_headers(F.col("headers"))
     events = captures.where(F.col("status").isin(200, 304)).select(
+        _capture_key().alias("capture_key"),
         "record_id",
         (F.col("status") == 304).alias("revisit"),
-        F.coalesce(canonical_url(F.col("url")), F.concat(F.lit("#"), F.col("record_id").cast("string"))).alias("page"),
+        F.coalesce(canonical_url(F.col("url")), F.concat(F.lit("#"), _capture_key())).alias("page"),
         F.unix_micros("fetched_at").alias("at"),
         F.regexp_replace(headers["etag"], "^W/", "").alias("etag"),
         headers["last-modified"].alias("modified"),
@@ -106,9 +116,10 @@ def match_revisits(captures: DataFrame, stretch_hours: int = 24) -> DataFrame:
     )
     agree = F.coalesce(_same("etag"), _same("modified"), F.lit(True))
     undated = events.where("revisit and at is null").select(
-        "record_id", F.lit(None).cast(events.schema["record_id"].dataType).alias("response_id"), F.lit("no response").alias("outcome")
+        "capture_key", "record_id", F.lit(None).cast(events.schema["record_id"].dataType).alias("response_id"), F.lit("no response").alias("outcome")
     )
     return matched.select(
+        "capture_key",
         "record_id",
         F.when(agree, F.col("response.record_id")).alias("response_id"),
         F.when(F.col("response").isNull(), "no response").when(agree, "resolved").otherwise("changed").alias("outcome"),
@@ -123,11 +134,17 @@ def resolve_revisits(captures: DataFrame, stretch_hours: int = 24) -> DataFrame:
     (map) and ``body``; other columns are ignored. Headers are the response's, brought up to date
     by the revisit's, names in lower case. Without a response (see ``match_revisits``; also for a
     null URL or time) headers are the revisit's own and the body is null. Repeated captures count
-    once; an empty table gives no rows.
+    once; revisits without a record id are rows of their own unless URL, time and headers are all
+    the same. An empty table gives no rows.
     """
     captures = captures.select("record_id", "url", "fetched_at", "status", "headers", "body")
-    revisits = captures.where("status = 304").drop("status", "body").dropDuplicates(["record_id"])
-    matches = match_revisits(captures, stretch_hours).dropDuplicates(["record_id"])
+    revisits = (
+        captures.where("status = 304")
+        .withColumn("capture_key", _capture_key())
+        .drop("status", "body")
+        .dropDuplicates(["capture_key"])
+    )
+    matches = match_revisits(captures, stretch_hours).drop("record_id").dropDuplicates(["capture_key"])
     responses = (
         captures.where("status = 200")
         .select(F.col("record_id").alias("response_id"), plain_headers(F.col("headers")).alias("stored"), "body")
@@ -135,7 +152,7 @@ def resolve_revisits(captures: DataFrame, stretch_hours: int = 24) -> DataFrame:
     )
     own = plain_headers(F.col("headers"))
     return (
-        revisits.join(matches, "record_id")
+        revisits.join(matches, "capture_key")
         .join(responses, "response_id", "left")
         .select(
             "record_id",

@@ -45,6 +45,29 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert resolve_revisits(captures.limit(0)).count() == 0
 
 
+def test_revisits_without_a_record_id_are_kept(spark):
+    a = "http://example.com/a"
+    rows = [
+        capture(1, a, 0, 200, '"1"', "one"),
+        capture(None, a, 5, 304, '"1"'),
+        capture(None, a, 5, 304, '"1"'),
+        capture(None, a, 6, 304, '"1"'),
+        capture(None, a, 7, 304, '"2"'),
+        capture(None, None, 8, 304),
+        (None, None, None, 304, None, None),
+    ]
+    found = resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()
+    hours = {START + timedelta(hours=h): h for h in range(9)}
+    assert {(hours.get(r.fetched_at), r.response_id, r.outcome, r.body) for r in found} == {
+        (5, 1, "resolved", "one"),
+        (6, 1, "resolved", "one"),
+        (7, None, "changed", None),
+        (8, None, "no response", None),
+        (None, None, "no response", None),
+    }
+    assert len(found) == 5 and {r.record_id for r in found} == {None}
+
+
 def test_canonical_urls(spark):
     urls = ["HTTPS://User:p@WWW.A.com:443/x/?b&utm_id=3&a=%20#f", "a.com", "http://a.com", "http://a.com/?", ""]
     rows = spark.createDataFrame([(u,) for u in urls], "url string").select(canonical_url(F.col("url"))).collect()
