@@ -37,6 +37,19 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def join_hot(rows: DataFrame, table: DataFrame, key: str, uses: str, many: int = 100_000) -> DataFrame:
+    """``rows`` joined to ``table``, which holds each ``key`` once and in ``uses`` how many of the
+    rows have it; that column goes.
+
+    Keys with more than ``many`` rows would crowd a task. There is at most one of them for every
+    ``many`` rows, so they are broadcast, and only the other rows are shuffled by key.
+    """
+    hot = table.where(F.col(uses) > many).drop(uses)
+    cold = table.where(F.col(uses) <= many).drop(uses)
+    rest = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(rest.join(cold, key))
+
+
 def unused_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}

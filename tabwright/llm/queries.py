@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm import (
+    collocations,
     decontamination,
     line_dedup,
     packing,
@@ -118,3 +119,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = id_fold(F.col("doc_id"), 3) == 1
     model = quality_classifier.fit_quality(docs, read_table(spark, tables_dir, "labels"), ~held_out)
     return _scored(quality_classifier.score_quality(docs, model), held_out)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of every language, with the counts behind their scores."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
