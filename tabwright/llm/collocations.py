@@ -240,7 +240,7 @@ def collocations(
     min_count: int = 30,
     longest: int = 4,
     covered_percent: int = 80,
-    chunk_tokens: int = 1_000_000,
+    chunk_tokens: int = 250_000,
     lang: str = "lang",
     text: str = "text",
 ) -> DataFrame:

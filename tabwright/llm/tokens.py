@@ -24,6 +24,9 @@ _TANGLED = re.compile(r"\s (?:\s|\Z)")
 #: A line break with no other white space beside it: always a token piece of its own.
 _LINE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
 
+#: Stands for a line break at the start of a word, so that both sides of it are looked up alone.
+_BREAK = "\x01"
+
 #: Longer pieces, in characters, hardly repeat; they are encoded each time, so that the number of
 #: cached pieces bounds the memory they take.
 _LONGEST_KEPT = 100
@@ -51,8 +54,8 @@ class Encoder:
     """Encodes texts to ids packed as little-endian unsigned 32-bit integers.
 
     No begin, end or other special tokens are added. Strings of special tokens inside a text are
-    encoded as the library does by default. ``max_pieces`` bounds the memory of the cache, which
-    starts anew when it is full.
+    encoded as the library does by default. ``max_pieces`` bounds the memory of the cache; when it
+    is full, the pieces not asked for since it was last half full go.
     """
 
     def __init__(self, path: str, max_pieces: int = 1_400_000):
@@ -94,18 +97,18 @@ class Encoder:
     def __call__(self, text: str | None) -> bytes:
         """The ids of one text; a null text counts as empty."""
         text = text or ""
-        if self.spaced is None or any(s in text for s in self.special):
+        if self.spaced is None or _BREAK in text or any(s in text for s in self.special):
             return self._whole(text)
-        if len(self.spaced) + len(self.plain) > self.max_pieces:
-            for pieces in (self.spaced, self.plain):
-                pieces.clear()
-                pieces.marks.clear()
-        first, *words = text.split(" ")
+        if 2 * (len(self.spaced) + len(self.plain)) > self.max_pieces:
+            self.spaced.age()
+            self.plain.age()
+        first, *words = text.replace("\n", " " + _BREAK).split(" ")
         try:
             return self.plain.of(first) + b"".join(map(self.spaced.__getitem__, words))
         except _BlankEdge:
             if _TANGLED.search(text):
                 return self._whole(text)
+            first, *words = text.split(" ")
             return self.plain.of(first) + b"".join(map(self.spaced.of, words))
 
 
@@ -121,11 +124,22 @@ class _Pieces(dict):
     def __init__(self, prefix: str, whole: Callable[[str], bytes], merges):
         self.prefix, self.whole, self.merges = prefix, whole, merges
         self.marks: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.line_break = whole("\n")
 
+    def age(self) -> None:
+        """Keep the pieces as the older half, from which those asked for again come back."""
+        self.older = self.copy()
+        self.clear()
+        self.marks.clear()
+
     def __missing__(self, word: str) -> bytes:
+        if word.startswith(_BREAK):
+            return self.line_break + self.after_break[word[1:]]
         kept = len(word) <= _LONGEST_KEPT
-        if word.isalpha():
+        if word in self.older:
+            ids = self.older[word]
+        elif word.isalpha():
             ids = self._merged(self.prefix + word)
         elif not word.strip() or word[0].isspace() or word[-1].isspace():
             raise _BlankEdge

@@ -27,7 +27,7 @@ def test_ids_equal_the_librarys_for_any_white_space(library):
     encode = Encoder(tokenizer_path("byte_bpe_50k.json"), max_pieces=500)
     made = random.Random(1)
     texts = ["".join(made.choice("ab1,'s  \n\té ") for _ in range(made.randint(0, 16))) for _ in range(4000)]
-    for text in [*texts, None, "it's a<|endoftext|> b", "  ", "x.\nY z,\nw"]:
+    for text in [*texts, None, "it's a<|endoftext|> b", "  ", "x.\nY z,\nw", "a\x01b\nc", "a \nb", "\nb\n"]:
         assert np.frombuffer(encode(text), np.uint32).tolist() == library(text), repr(text)
 
 
