@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from tabwright.llm.common import text_of, union_all, written
 from tabwright.operators.ordering import top_n_per_group
 
-CHUNK = "lang string, words array<binary>, counts array<long>, word_ids array<long>, ids array<int>"
+#: Words are joined by line breaks; counts and word_ids are 64-bit, ids 32-bit integers. Plain bytes
+#: take far less memory on their way through Spark than arrays do.
+CHUNK = "lang string, words binary, counts binary, word_ids binary, ids binary"
 
 #: Everything that ends a piece becomes a full stop, a tab becomes a space.
 _ENDS = bytes.maketrans(b",;:!?\n\v\f\r\t", b"......... ")
@@ -61,11 +63,10 @@ def _chunk(lang: str, numbers: _Words, tokens: array) -> pa.RecordBatch:
     rank[order + 1] = np.arange(len(order), dtype=np.int32)
     words = list(numbers)[1:]
     words = [words[i] for i in order]
-    hashes = np.array([word_id(lang, w) for w in words], np.uint64).view(np.int64)
-    columns = [[lang], [words], [counts[order]], [hashes], [rank[found]]]
-    types = [pa.string(), pa.list_(pa.binary()), *[pa.list_(pa.int64())] * 2, pa.list_(pa.int32())]
+    hashes = np.array([word_id(lang, w) for w in words], np.uint64)
+    row = [lang, b"\n".join(words), counts[order].tobytes(), hashes.tobytes(), rank[found].tobytes()]
     return pa.RecordBatch.from_arrays(
-        [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+        [pa.array([row[0]], pa.string()), *(pa.array([value], pa.binary()) for value in row[1:])],
         names=["lang", "words", "counts", "word_ids", "ids"],
     )
 
@@ -90,6 +91,15 @@ def _chunks(chunk_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return run
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for lang, words, counts in zip(*batch.columns, strict=True):
+            found = np.frombuffer(counts.as_py(), np.int64)
+            if len(found):
+                columns = [[lang.as_py()] * len(found), pa.array(words.as_py().split(b"\n"), pa.binary()), found]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["lang", "word", "f"])
+
+
 def pair_counts(left: np.ndarray, right: np.ndarray, side: int = 1024) -> tuple[np.ndarray, ...]:
     """The distinct pairs (left[i], right[i]) as two arrays, and how often each occurs.
 
@@ -198,7 +208,7 @@ def _counted(chunks: DataFrame, words: int, seen: list[_Seen], min_count: int) -
         for batch in batches:
             for hashes, ids in zip(*batch.columns, strict=True):
                 phrases, counts = phrase_counts(
-                    ids.values.to_numpy(), hashes.values.to_numpy().view(np.uint64), words, seen
+                    np.frombuffer(ids.as_py(), np.int32), np.frombuffer(hashes.as_py(), np.uint64), words, seen
                 )
                 columns = [*phrases.view(np.int64).T, counts]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[*names, "n"])
@@ -258,8 +268,8 @@ def collocations(
         text_of(text).cast("binary").alias("text"),
     )
     chunks = written(rows.mapInArrow(_chunks(chunk_tokens), CHUNK), "phrase-chunks")
-    counted = chunks.select("lang", F.inline(F.arrays_zip("words", "counts")))
-    words = written(counted.groupBy("lang", F.col("words").alias("word")).agg(F.sum("counts").alias("f")), "words")
+    counted = chunks.select("lang", "words", "counts").mapInArrow(_word_counts, "lang string, word binary, f long")
+    words = written(counted.groupBy("lang", "word").agg(F.sum("f").alias("f")), "words")
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
     known = words.where(F.col("f") >= min_count).withColumn("id", _word_id("lang", "word"))
 
