@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabwright.functions.jsonfields import json_record
 from tabwright.operators.ordering import ordinal_by_sort
 
 # CSV options that make a round trip lossless: a quote inside a field is doubled (not
@@ -67,11 +68,20 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 
 def read_json_lines(spark: SparkSession, path: str, schema=None, mode: str = "FAILFAST") -> DataFrame:
-    """Read one JSON object per line. ``FAILFAST`` stops on a malformed line."""
-    reader = spark.read.option("mode", mode)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+    """Read one JSON object per line; blank lines are skipped.
+
+    ``FAILFAST`` stops at any other line that is not exactly one object, so also at text or a second
+    object after the first and at single quotes, all of which the JSON reader lets pass.
+    """
+    reader = spark.read.option("mode", mode).option("allowSingleQuotes", "false")
+    if mode.upper() != "FAILFAST":
+        return (reader if schema is None else reader.schema(schema)).json(path)
+    schema = schema or reader.json(path).schema
+    line = F.col("value")
+    broken = F.raise_error(F.concat(F.lit("not one JSON object: "), F.substring(line, 1, 200)))
+    lines = spark.read.text(path).where(F.trim(line) != "")
+    whole = lines.where(F.when(json_record(line).isNull(), broken.cast("boolean")).otherwise(True))
+    return whole.select(F.from_json(line, schema, {"mode": mode}).alias("r")).select("r.*")
 
 
 def _write_documents(docs: DataFrame, path: str) -> None:

@@ -37,6 +37,7 @@ CASES = [
     (aircraft.series_envelope, aircraft.SERIES_ENVELOPE_SQL),
     (streams.position_stream_hourly_counts, streams.POSITION_STREAM_HOURLY_COUNTS_SQL),
     (streams.aircraft_distance_stream, streams.AIRCRAFT_DISTANCE_STREAM_SQL),
+    (streams.silent_aircraft_stream, streams.SILENT_AIRCRAFT_STREAM_SQL),
     (streams.review_totals_stream, streams.REVIEW_TOTALS_STREAM_SQL),
     (streams.business_lines_stream_ingest, streams.BUSINESS_LINES_STREAM_INGEST_SQL),
     (wrangle.business_lines_ingest, wrangle.BUSINESS_LINES_INGEST_SQL),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.jsonfields import json_number, json_record
 from tabwright.plans import aircraft, wrangle
 from tabwright.session import fresh_dir
+from tabwright.sources.files import read_json_lines
 from tabwright.sources.schemas import BUSINESS_LINE
 
 BROKEN = [
@@ -69,3 +70,13 @@ def test_a_busy_aircraft_is_spread_over_tasks_without_broadcast(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("line", [line for line in BROKEN if line])
+def test_json_lines_stop_at_anything_but_one_object(spark, tmp_path, line):
+    (tmp_path / "good.json").write_text('{"a":1}\n\n {"a":null} \n')
+    assert {r.a for r in read_json_lines(spark, str(tmp_path), "a long").collect()} == {1, None}
+    (tmp_path / "more.json").write_text('{"a":2}\n' + line + "\n")
+    with pytest.raises(Exception, match="not one JSON object"):
+        read_json_lines(spark, str(tmp_path), "a long").count()
+    assert read_json_lines(spark, str(tmp_path), "a long", mode="PERMISSIVE").count() >= 3
