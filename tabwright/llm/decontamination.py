@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.common import union_all
+from tabwright.llm.common import union_all, unused_name
 from tabwright.llm.edit_match import PhraseFinder, RewordedPassageFinder
 
 LEAKS = "doc_id long, item_id long, distance int, start long, end long, passage string"
@@ -107,5 +107,6 @@ def find_leaks(
 def without_leaks(docs: DataFrame, items: DataFrame, error_rate: float = 0.06, doc_id: str = "doc_id") -> DataFrame:
     """The documents that hold no item. Columns stay as they are; rows that share an id go
     together, and rows without an id stay."""
-    leaked = find_leaks(docs, items, error_rate, doc_id=doc_id).select(F.col("doc_id").alias("leaked_id"))
-    return docs.join(leaked.distinct(), docs[doc_id].cast("long") == F.col("leaked_id"), "left_anti")
+    key = unused_name(docs, "leaked_id")
+    leaked = find_leaks(docs, items, error_rate, doc_id=doc_id).select(F.col("doc_id").alias(key))
+    return docs.join(leaked.distinct(), docs[doc_id].cast("long") == F.col(key), "left_anti")

@@ -173,14 +173,19 @@ def _without(lines: Column, places: Column) -> Column:
 
 
 def without_repeated_lines(
-    docs: DataFrame, min_chars: int = 10, batches: int = 4, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    min_chars: int = 10,
+    batches: int = 4,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    out: str = "lines",
 ) -> DataFrame:
-    """Every row of ``docs`` with one more column ``lines``: a struct of ``n_lines`` before,
+    """Every row of ``docs`` with one more column ``out``: a struct of ``n_lines`` before,
     ``n_dropped`` and the ``kept`` text.
 
     Null and empty texts are one empty line. Rows that share an id count as one document, so
     equal rows keep equal lines; rows without an id are one document before all others. An empty
-    table gives no rows. An existing column ``lines`` is replaced.
+    table gives no rows. An existing column ``out`` is replaced.
     """
     dropped = repeated_lines(docs, min_chars, batches, doc_id, text)
     names = {c: unused_name(docs, f"{c}_of_line") for c in dropped.columns}
@@ -199,21 +204,22 @@ def without_repeated_lines(
             kept.alias("kept"),
         )
 
-    return joined.withColumn("lines", bind(F.split(text_of(text), "\n"), result)).drop(*names.values())
+    return joined.withColumn(out, bind(F.split(text_of(text), "\n"), result)).drop(*names.values())
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4) -> DataFrame:
     """``docs`` with the repeated lines removed from ``text``, and ``n_chars`` set to the new
     length where there is such a column. Every row stays, also one that loses all its lines."""
-    done = without_repeated_lines(docs.withColumnRenamed("lines", "lines_before"), min_chars, batches)
-    before = {"lines": "lines_before"}
+    out = unused_name(docs, "lines")
+    done = without_repeated_lines(docs, min_chars, batches, out=out)
+    kept = F.col(out)["kept"]
     return done.select(
         *(
-            F.col("lines.kept").alias(c)
+            kept.alias(c)
             if c == "text"
-            else F.length("lines.kept").cast(docs.schema[c].dataType).alias(c)
+            else F.length(kept).cast(docs.schema[c].dataType).alias(c)
             if c == "n_chars"
-            else F.col(f"`{before.get(c, c)}`").alias(c)
+            else F.col(f"`{c}`")
             for c in docs.columns
         )
     )

@@ -38,8 +38,8 @@ def plain_collocations(rows, top, min_count):
     return sorted(found)
 
 
-@pytest.mark.parametrize("chunk_tokens", [300, 1_000_000])
-def test_phrases_equal_a_plain_count(spark, odd, chunk_tokens):
+@pytest.mark.parametrize("chunk_tokens, ranked", [(300, 4), (1_000_000, 1 << 20)])
+def test_phrases_equal_a_plain_count(spark, odd, chunk_tokens, ranked):
     made = random.Random(5)
     words = ["New", "york", "a", "É", "b-c", "i", " x"]
     rows = [
@@ -48,7 +48,7 @@ def test_phrases_equal_a_plain_count(spark, odd, chunk_tokens):
     ]
     rows += [(None, None), ("en", ""), ("en", rows[0][1]), ("en", rows[0][1])]
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
-    got = collocations(docs, top=25, min_count=4, chunk_tokens=chunk_tokens)
+    got = collocations(docs, top=25, min_count=4, chunk_tokens=chunk_tokens, ranked=ranked)
     assert sorted(map(tuple, got.collect())) == plain_collocations(rows, 25, 4)
 
 
