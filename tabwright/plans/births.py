@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Iterator
+from datetime import date
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.regression import linear_regression
 from tabwright.plans.reports import write_report
+from tabwright.operators.seasons import seasonal_trend
 from tabwright.session import fresh_dir, read_table
 
 log = logging.getLogger("tabwright")
@@ -83,3 +88,42 @@ def birth_weight_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     fit = linear_regression(births, "weight_pounds", ["mother_age", "plurality", "is_male"])
     return fit.withColumnRenamed("n", "births")
+
+
+_SEASONAL = "state string, month date, births long, trend double, season double, remainder double"
+
+
+def births_seasonal_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state's monthly births as trend, yearly season and remainder, months without births
+    between the first and the last included. A state with fewer than 24 months is not split."""
+    counts = (
+        read_table(spark, tables_dir, "births")
+        .where(F.col("state").isNotNull() & F.col("birth_month").between(1, 12))
+        .groupBy("state", (F.col("birth_year") * 12 + F.col("birth_month") - 1).alias("at"))
+        .agg(F.count(F.lit(1)).alias("births"))
+    )
+    series = counts.groupBy("state").agg(F.collect_list(F.struct("at", "births")).alias("months"))
+
+    def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for state, at, births in frame.itertuples(index=False):
+                first = int(min(at))
+                values = np.zeros(int(max(at)) - first + 1)
+                values[np.asarray(at) - first] = births
+                months = first + np.arange(len(values))
+                trend = season = np.full(len(values), np.nan)
+                if len(values) >= 24:
+                    trend, season = seasonal_trend(values, first % 12 + 1)
+                yield pd.DataFrame(
+                    {
+                        "state": state,
+                        "month": [date(m // 12, m % 12 + 1, 1) for m in months.tolist()],
+                        "births": values.astype("int64"),
+                        "trend": trend,
+                        "season": season,
+                        "remainder": values - trend - season,
+                    }
+                )
+
+    found = series.select("state", "months.at", "months.births").mapInPandas(split, _SEASONAL)
+    return found.withColumns({c: F.nanvl(c, F.lit(None)) for c in ("trend", "season", "remainder")})
