@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -130,52 +129,73 @@ def pair_counts(left: np.ndarray, right: np.ndarray, side: int = 1024) -> tuple[
     return code // width, code % width, np.concatenate(counts)
 
 
-def _mixed(ids: np.ndarray) -> np.ndarray:
-    """One number for each row of word ids, as ``_mixed_column`` computes it."""
-    key = ids[:, 0]
-    for column in ids.T[1:]:
-        key = (key << np.uint64(17) | key >> np.uint64(47)) ^ column
-    return key
+class Ranks:
+    """Numbers for words: the ``most`` frequent ones get their rank, which packs well on its way
+    through a shuffle, and any other its hash, below zero."""
 
+    def __init__(self, words: DataFrame, most: int):
+        best = words.select("id", "f").orderBy(F.desc("f"), "id").limit(most).select("id").toArrow()
+        hashes = best["id"].to_numpy().view(np.uint64)
+        self.rank = np.argsort(hashes)
+        self.hashes = hashes[self.rank]
 
-def _mixed_column(phrase: Column, words: int) -> Column:
-    parts = [F.get(phrase, F.lit(i)) for i in range(words)]
-    return reduce(
-        lambda key, part: F.shiftleft(key, 17)
-        .bitwiseOR(F.shiftrightunsigned(key, 47))
-        .bitwiseXOR(part),
-        parts,
-    )
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        other = (hashes | np.uint64(1 << 63)).view(np.int64)
+        if not len(self.hashes):
+            return other
+        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[place] == hashes, self.rank[place], other)
+
+    def numbered(self, words: DataFrame) -> DataFrame:
+        """``words`` with their numbers in place of their hashes in ``id``."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                numbers = self(batch["id"].to_numpy().view(np.uint64))
+                yield batch.set_column(batch.schema.get_field_index("id"), "id", pa.array(numbers))
+
+        return words.mapInArrow(run, words.schema)
+
+
+def _bit(phrases: np.ndarray) -> np.ndarray:
+    """The bit of each row of word numbers in the bitmap."""
+    key = np.zeros(len(phrases), np.uint64)
+    for column in phrases.view(np.uint64).T:
+        key = (key ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        key ^= key >> np.uint64(32)
+    return key & np.uint64(_BITS - 1)
 
 
 class _Seen:
-    """Which phrases may be frequent: a bitmap over their mixed ids."""
+    """Which phrases may be frequent: a bitmap over hashes of their word numbers."""
 
     def __init__(self, phrases: DataFrame, words: int):
-        bit = _mixed_column(F.col("phrase"), words).bitwiseAND(F.lit(_BITS - 1))
-        slots = (
-            phrases.select(bit.alias("bit"))
-            .groupBy(F.shiftright("bit", 6).alias("slot"))
-            .agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits"))
-            .toArrow()
-        )
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                bit = _bit(batch.column(0).flatten().to_numpy().reshape(-1, words))
+                one = np.uint64(1) << (bit & np.uint64(63))
+                columns = [(bit >> np.uint64(6)).view(np.int64), one.view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["slot", "bits"])
+
+        slots = phrases.select("phrase").mapInArrow(run, "slot long, bits long")
+        slots = slots.groupBy("slot").agg(F.expr("bit_or(bits)").alias("bits")).toArrow()
         self.bits = np.zeros(_BITS // 64, np.uint64)
         self.bits[slots["slot"].to_numpy()] = slots["bits"].to_numpy().view(np.uint64)
 
-    def __call__(self, ids: np.ndarray) -> np.ndarray:
-        bit = _mixed(ids) & np.uint64(_BITS - 1)
+    def __call__(self, phrases: np.ndarray) -> np.ndarray:
+        bit = _bit(phrases)
         return (self.bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def phrase_counts(
-    ids: np.ndarray, hashes: np.ndarray, words: int, seen: list[Callable[[np.ndarray], np.ndarray]]
+    ids: np.ndarray, numbers: np.ndarray, words: int, seen: list[Callable[[np.ndarray], np.ndarray]]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The phrases of ``words`` words in a chunk, as rows of word hashes, and their counts.
+    """The phrases of ``words`` words in a chunk, as rows of word numbers, and their counts.
 
-    ``ids`` holds ranks, -1 at the end of a piece. ``seen[k]`` tells which phrases of k + 1 words
+    ``ids`` holds places in ``numbers``, -1 at the end of a piece. ``seen[k]`` tells which phrases of k + 1 words
     may be frequent; a phrase is counted where both shorter phrases inside it are.
     """
-    table = hashes[:, None]
+    table = numbers[:, None]
     known = np.append(seen[0](table), False)  # the last entry answers for -1
     word = np.where(known[ids], ids, -1).astype(np.int64)
     symbol = word
@@ -183,7 +203,7 @@ def phrase_counts(
         at = np.flatnonzero((symbol[:-1] >= 0) & (symbol[1:] >= 0))
         first, last = symbol[at], word[at + length - 1]
         left, right, counts = pair_counts(first, last)
-        phrases = np.column_stack([table[left], hashes[right]])
+        phrases = np.column_stack([table[left], numbers[right]])
         if length == words:
             return phrases, counts
         frequent = np.flatnonzero(seen[length - 1](phrases))
@@ -191,26 +211,25 @@ def phrase_counts(
         table = phrases[frequent]
         symbol = np.full(len(word), -1, np.int64)
         if len(frequent):
-            codes = left[frequent] * len(hashes) + right[frequent]
+            codes = left[frequent] * len(numbers) + right[frequent]
             order = np.argsort(codes)
-            wanted = first * len(hashes) + last
+            wanted = first * len(numbers) + last
             place = np.minimum(np.searchsorted(codes, wanted, sorter=order), len(codes) - 1)
             found = codes[order[place]] == wanted
             symbol[at[found]] = order[place[found]]
     raise ValueError("phrases have at least two words")
 
 
-def _counted(chunks: DataFrame, words: int, seen: list[_Seen], min_count: int) -> DataFrame:
-    """``phrase`` (its word ids) and ``f`` of all phrases of a length found often enough."""
+def _counted(chunks: DataFrame, words: int, ranks: Ranks, seen: list[_Seen], min_count: int) -> DataFrame:
+    """``phrase`` (its word numbers) and ``f`` of all phrases of a length found often enough."""
     names = [f"w{i}" for i in range(words)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for hashes, ids in zip(*batch.columns, strict=True):
-                phrases, counts = phrase_counts(
-                    np.frombuffer(ids.as_py(), np.int32), np.frombuffer(hashes.as_py(), np.uint64), words, seen
-                )
-                columns = [*phrases.view(np.int64).T, counts]
+                numbers = ranks(np.frombuffer(hashes.as_py(), np.uint64))
+                phrases, counts = phrase_counts(np.frombuffer(ids.as_py(), np.int32), numbers, words, seen)
+                columns = [*phrases.T, counts]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[*names, "n"])
 
     rows = chunks.select("word_ids", "ids").mapInArrow(run, ", ".join(f"{c} long" for c in [*names, "n"]))
@@ -250,7 +269,8 @@ def collocations(
     min_count: int = 30,
     longest: int = 4,
     covered_percent: int = 80,
-    chunk_tokens: int = 250_000,
+    chunk_tokens: int = 100_000,
+    ranked: int = 1 << 20,
     lang: str = "lang",
     text: str = "text",
 ) -> DataFrame:
@@ -272,12 +292,14 @@ def collocations(
     words = written(counted.groupBy("lang", "word").agg(F.sum("f").alias("f")), "words")
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
     known = words.where(F.col("f") >= min_count).withColumn("id", _word_id("lang", "word"))
+    ranks = Ranks(known, ranked)
+    known = written(ranks.numbered(known), "words")
 
     levels = [known.select(F.array("id").alias("phrase"), "f")]
     seen: list[_Seen] = []
     for length in range(2, longest + 1):
         seen.append(_Seen(levels[-1], length - 1))
-        levels.append(_counted(chunks, length, seen, min_count))
+        levels.append(_counted(chunks, length, ranks, seen, min_count))
     phrases = union_all(levels[1:])
     covered = F.col("longer") * F.lit(100).cast("decimal(38,0)") >= F.col("a") * covered_percent
     best = (
