@@ -29,8 +29,8 @@ CHUNK = "lang string, words binary, counts binary, word_ids binary, ids binary"
 #: Everything that ends a piece becomes a full stop, a tab becomes a space.
 _ENDS = bytes.maketrans(b",;:!?\n\v\f\r\t", b"......... ")
 
-#: Bits of the frequency bitmap; 8 MB however many phrases there are.
-_BITS = 1 << 26
+#: Bits of the frequency bitmap; 2 MB however many phrases there are.
+_BITS = 1 << 24
 
 
 class _Words(dict):
