@@ -56,10 +56,10 @@ def find_leaks(
     """One row for each document and item whose text it holds with few edits.
 
     ``distance`` counts the edits, at most ``error_rate`` for each character of the item
-    or those of one word replaced, added or left out;
+    or those of one word, however long, replaced, added or left out;
     ``start`` and ``end`` place ``passage`` in the plain text of the document (lower case, no
     punctuation, single spaces). Items of fewer than ``min_chars`` plain characters are
-    found only without edits and as whole words, since a few edits turn them into other phrases;
+    found as whole words only and with all their words, since without one they are other phrases;
     null and empty texts hold nothing.
     Repeated documents or items give repeated rows. ``block_bytes`` bounds the items that are
     sent to the tasks at once; documents are read once for each block.
@@ -74,7 +74,7 @@ def find_leaks(
             texts, ids = shared.value["texts"], shared.value["ids"]
             finders = (
                 RewordedPassageFinder({i: t for i, t in texts.items() if len(t) >= min_chars}, error_rate),
-                PhraseFinder({i: t for i, t in texts.items() if len(t) < min_chars}),
+                PhraseFinder({i: t for i, t in texts.items() if len(t) < min_chars}, error_rate),
             )
             for batch in batches:
                 found: list[dict] = []

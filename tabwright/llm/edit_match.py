@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from os.path import commonprefix
 from typing import NamedTuple
 from unicodedata import category
@@ -22,9 +23,9 @@ class Match(NamedTuple):
     end: int
 
 
-def best_end(pattern_bits: dict[str, int], length: int, text: str) -> tuple[int, int]:
+def best_end(pattern_bits: dict[str, int], length: int, text: str, whole: bool = False) -> tuple[int, int]:
     """The least edit distance between a pattern and any stretch of ``text``, and where the
-    first such stretch ends.
+    first such stretch ends; with ``whole``, the distance to all of ``text``.
 
     Myers' algorithm: one column of the distance table is kept as two bit vectors of its vertical
     steps, so a character costs a few operations on whole numbers. ``pattern_bits`` maps a
@@ -43,14 +44,14 @@ def best_end(pattern_bits: dict[str, int], length: int, text: str) -> tuple[int,
             distance += 1
         elif right_down & last:
             distance -= 1
-        # a match may start anywhere, so the top row stays at zero
-        right_up <<= 1
+        # the top row stays at zero where a match may start anywhere
+        right_up = right_up << 1 | whole
         right_down <<= 1
         up = (right_down | ~(diagonal | right_up)) & every
         down = right_up & diagonal & every
         if distance < best:
             best, end = distance, place
-    return best, end
+    return (distance, len(text)) if whole else (best, end)
 
 
 def _positions(pattern: str) -> dict[str, int]:
@@ -136,7 +137,7 @@ class RewordedPassageFinder(PassageFinder):
     """Finds also passages with one word replaced, added or left out, however long the word is.
 
     A passage is cut between two words near its middle. Such a change leaves one of the halves
-    as it stands, and from there the rest is compared.
+    as it stands, with a space beside it, and from there the rest is compared.
     """
 
     def __init__(self, passages: dict[int, str], error_rate: float):
@@ -161,12 +162,17 @@ class RewordedPassageFinder(PassageFinder):
                 if item in found:
                     continue
                 passage = self.passages[item]
+                start, end = last + 1 - size, last + 1
+                if (text[end : end + 1] if first else text[max(0, start - 1) : start]).strip():
+                    continue
+                # the changed word begins at most a passage away and may be of any length
+                reach = len(passage) + 1
                 if first:
-                    start = last + 1 - size
-                    end = start + changed_word(passage, text[start : start + 2 * len(passage)])
+                    word_end = text.find(" ", start + reach) % (len(text) + 1)
+                    end = start + changed_word(passage, text[start : word_end + reach + 1])
                 else:
-                    end = last + 1
-                    start = end - changed_word(passage[::-1], text[max(0, end - 2 * len(passage)) : end][::-1])
+                    word_start = text.rfind(" ", 0, max(0, end - reach)) + 1
+                    start = end - changed_word(passage[::-1], text[max(0, word_start - reach - 1) : end][::-1])
                 if start < end:
                     distance, length = best_end(self.bits[item], len(passage), text[start:end])
                     end = start + length
@@ -185,25 +191,31 @@ def _between_words(text: str, place: int) -> bool:
     )
 
 
-class PhraseFinder:
-    """Finds phrases that a text holds as they stand, as whole words."""
-
-    def __init__(self, phrases: dict[int, str]):
-        items: dict[str, list[int]] = {}
-        for item, phrase in phrases.items():
-            items.setdefault(phrase, []).append(item)
-        self.phrases = ahocorasick.Automaton()
-        for phrase, same in items.items():
-            self.phrases.add_word(phrase, (len(phrase), same))
-        self.phrases.make_automaton()
+class PhraseFinder(PassageFinder):
+    """Finds short passages as whole words, since inside longer words they mean something else."""
 
     def find(self, text: str) -> list[Match]:
-        """The first match of each phrase that the text holds."""
-        if not len(self.phrases):
+        """The best match of each passage that the text holds."""
+        if not self.passages:
             return []
         found: dict[int, Match] = {}
-        for last, (length, items) in self.phrases.iter(text):
-            start, end = last + 1 - length, last + 1
-            if items[0] not in found and _between_words(text, start) and _between_words(text, end):
-                found |= {item: Match(item, 0, start, end) for item in items}
+        for last, (size, places) in self.pieces.iter(text):
+            for item, offset in places:
+                if item in found and found[item].distance == 0:
+                    continue
+                for match in self._whole_words(item, last + 1 - size - offset, text):
+                    if item not in found or match.distance < found[item].distance:
+                        found[item] = match
         return list(found.values())
+
+    def _whole_words(self, item: int, begin: int, text: str) -> Iterator[Match]:
+        """The matches that start near ``begin`` and neither start nor end inside a word."""
+        length, budget = len(self.passages[item]), self.budget[item]
+        for start in range(max(0, begin - budget), begin + budget + 1):
+            if not _between_words(text, start):
+                continue
+            for end in range(start + length - budget, min(len(text), start + length + budget) + 1):
+                if _between_words(text, end):
+                    distance, _ = best_end(self.bits[item], length, text[start:end], whole=True)
+                    if distance <= budget:
+                        yield Match(item, distance, start, end)

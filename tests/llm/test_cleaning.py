@@ -204,3 +204,48 @@ def test_short_items_are_found_as_whole_words(spark):
         (5, 5, 0, "cafe"),
     ]
     assert {r.doc_id for r in decontamination.without_leaks(docs, items).collect()} == {2, 4}
+
+
+def test_a_short_item_is_found_with_a_changed_letter(spark):
+    # questions and documents made up for this test
+    item = "who wrote the first long poem"
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = [
+        (1, "So who wrote the furst long poem?"),
+        (2, "who wrote the first long poems"),
+        (3, "He who wrote the first long poem, then who wrote the first longer poem"),
+        (4, "who wrote the last long poem"),
+        (5, "somewho wrote the first long poem"),
+        (6, "who wrote the first longpoem"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    leaks = decontamination.find_leaks(docs, items).collect()
+    assert sorted((r.doc_id, r.distance, r.passage) for r in leaks) == [
+        (1, 1, "who wrote the furst long poem"),
+        (2, 1, "who wrote the first long poems"),
+        (3, 0, item),
+        (6, 1, "who wrote the first longpoem"),
+    ]
+
+
+def test_a_replaced_word_may_be_of_any_length():
+    # a passage made up for this test
+    words = "the old mill by the river was sold to a baker last spring".split()
+    finder = RewordedPassageFinder({0: " ".join(words)}, 0.06)
+    for size in (10, 80, 400, 5000):
+        for place in range(len(words)):
+            text = " ".join(["before", *words[:place], "x" * size, *words[place + 1 :], "after"])
+            assert [m.item for m in finder.find(text)] == [0], (size, place)
+    assert not finder.find(" ".join([*words[:3], "x" * 80, *words[4:8], "y" * 80, *words[9:]]))
+
+
+def test_distance_to_a_whole_text_equals_the_table():
+    made = random.Random(4)
+    for _ in range(200):
+        a, b = ("".join(made.choices("ab c", k=made.randint(1, 9))) for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        assert best_end(_positions(a), len(a), b, whole=True)[0] == row[-1]
