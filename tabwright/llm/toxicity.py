@@ -124,21 +124,42 @@ def token_labels(texts: list[list[str]], toxic: list[int]) -> list[np.ndarray]:
     ]
 
 
-def train(examples: list[tuple[str, int]], rounds: int = 40, decay: float = 1e-6) -> SpanModel:
-    """Fit the field by its likelihood (Adam over the whole sample), then the calibration.
+def train(examples: list[tuple[str, int]], folds: int = 3) -> SpanModel:
+    """Fit the field, and calibrate it on texts that it was not fitted to.
 
-    Clean texts beyond three for each toxic one only serve the calibration. Without toxic and
-    clean examples the model scores every text with the share of toxic ones.
+    Each of the ``folds`` parts of the sample is judged by a field fitted to the others, copies of a
+    text being in one part. Without toxic and clean examples the model scores every text with
+    the share of toxic ones.
     """
     texts = [text.lower().split() for text, _ in examples]
     toxic = [label for _, label in examples]
     share = sum(toxic) / max(1, len(toxic))
     if share in (0, 1):
         return SpanModel(np.zeros(SLOTS), Chain(), 0.0, 30.0 if share else -30.0)
+    tokens = Tokens()
+    distinct = sorted(set(examples), key=lambda e: (e[1], crc32(e[0].encode()), e[0]))
+    fold_of = {text: i % folds for i, (text, _) in enumerate(distinct)}
+    evidence = np.zeros(len(texts))
+    for fold in range(folds):
+        held = [i for i, (text, _) in enumerate(examples) if fold_of[text] == fold]
+        others = sorted(set(range(len(texts))).difference(held))
+        if len({toxic[i] for i in others}) < 2:  # too few examples to hold any back
+            others = range(len(texts))
+        field = _fit([texts[i] for i in others], [toxic[i] for i in others], tokens)
+        for start in range(0, len(held), 200):
+            block = held[start : start + 200]
+            evidence[block] = _judge(field, tokens, [texts[i] for i in block])[0]
+    model = _fit(texts, toxic, tokens)
+    model.slope, model.offset = _calibrate(np.log(evidence + 1e-4), np.array(toxic))
+    return model
+
+
+def _fit(texts: list[list[str]], toxic: list[int], tokens: Tokens, rounds: int = 40, decay: float = 1e-6) -> SpanModel:
+    """The field that fits best by its likelihood (Adam over the whole sample), not calibrated.
+    Clean texts beyond three for each toxic one are left out."""
     labels = token_labels(texts, toxic)
     clean = [i for i, label in enumerate(toxic) if not label][: 3 * sum(toxic)]
     used = sorted(clean + [i for i, label in enumerate(toxic) if label])
-    tokens = Tokens()
     chosen = [texts[i] for i in used]
     slots, rows = tokens.features(chosen)
     target = np.concatenate([labels[i] for i in used])
@@ -174,11 +195,7 @@ def train(examples: list[tuple[str, int]], rounds: int = 40, decay: float = 1e-6
             square += 0.01 * (g * g - square)
             x -= 0.2 * (mean / (1 - 0.9**done)) / (np.sqrt(square / (1 - 0.99**done)) + 1e-9)
         state[0][0] = 0.0
-    model = SpanModel(state[0], Chain(state[1], state[2]), 1.0, 0.0)
-    blocks = [texts[i : i + 200] for i in range(0, len(texts), 200)]
-    evidence = np.concatenate([_judge(model, tokens, block)[0] for block in blocks])
-    model.slope, model.offset = _calibrate(np.log(evidence + 1e-4), np.array(toxic))
-    return model
+    return SpanModel(state[0], Chain(state[1], state[2]), 1.0, 0.0)
 
 
 def _calibrate(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, float]:
