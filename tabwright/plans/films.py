@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.text import contains_in_order, equals_ignore_case
+from tabwright.operators.influence import company, influence
 from tabwright.operators.separation import degrees_from
 from tabwright.session import read_table
 
@@ -211,3 +212,20 @@ walk AS (
 SELECT a.actor_id, a.first_name, a.last_name, min(walk.degree) AS degree
 FROM actor a LEFT JOIN walk ON walk.actor_id = a.actor_id GROUP BY ALL
 """
+
+
+def actor_influence(spark: SparkSession, tables_dir: str, damping: float = 0.85) -> DataFrame:
+    """How central every actor is in the cast network, where playing with influential actors counts
+    for more, and with how many others each has played. Influences add up to 1."""
+    actor = read_table(spark, tables_dir, "actor").select("actor_id", "first_name", "last_name")
+    members = actor.select(F.col("actor_id").alias("member")).distinct()
+    cast = read_table(spark, tables_dir, "film_actor").select(
+        F.col("actor_id").alias("member"), F.col("film_id").alias("group")
+    )
+    links = cast.dropna().distinct().join(members, "member", "left_semi")
+    return (
+        actor.join(influence(members, links, damping).withColumnRenamed("member", "actor_id"), "actor_id")
+        .join(company(links).select(F.col("member").alias("actor_id"), F.col("others").alias("co_actors")), "actor_id", "left")
+        .fillna(0, ["co_actors"])
+        .select(F.col("actor_id").cast("bigint").alias("actor_id"), "first_name", "last_name", "influence", "co_actors")
+    )

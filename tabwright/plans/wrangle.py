@@ -147,7 +147,7 @@ def business_flags_from_attributes(spark: SparkSession, tables_dir: str) -> Data
 # ---------------------------------------------------------------- latest versions
 
 
-def _business_id_is_text() -> F.Column:
+def business_id_is_text() -> F.Column:
     """True when business_id is a JSON string. The text-valued map cannot tell "123" from
     123, so for the few ids whose text could also be a number, boolean, object or array the
     JSON type is read from the line's variant encoding; other ids skip that second parse."""
@@ -169,7 +169,7 @@ def latest_records(lines: DataFrame, fields) -> DataFrame:
     output names to Columns computed from the record. ``max`` over a struct led by line_no
     picks the latest with a partial aggregation, so a business exported many times is
     reduced before the shuffle."""
-    recs = bl.records(lines).filter(_business_id_is_text())
+    recs = bl.records(lines).filter(business_id_is_text())
     latest = recs.groupBy(json_text(REC, "business_id").alias("business_id")).agg(
         F.max(F.struct(F.col("line_no"), *[c.alias(n) for n, c in fields.items()])).alias("__r")
     )

@@ -11,6 +11,7 @@ import pytest
 from tabwright.plans import (
     aircraft,
     api,
+    audit,
     births,
     business,
     exports,
@@ -90,6 +91,7 @@ CASES = [
     (streams.latest_position_stream, streams.LATEST_POSITION_STREAM_SQL),
     (history.business_history_job, history.BUSINESS_HISTORY_JOB_SQL),
     (history.rating_history_job, history.RATING_HISTORY_JOB_SQL),
+    (audit.warehouse_audit_job, audit.WAREHOUSE_AUDIT_JOB_SQL),
     (places.city_standard_job, places.CITY_STANDARD_JOB_SQL),
     (places.open_businesses_by_hour, places.OPEN_BUSINESSES_BY_HOUR_SQL),
     (places.restaurant_rivals, places.RESTAURANT_RIVALS_SQL),
