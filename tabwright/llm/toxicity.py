@@ -124,33 +124,29 @@ def token_labels(texts: list[list[str]], toxic: list[int]) -> list[np.ndarray]:
     ]
 
 
-def train(examples: list[tuple[str, int]], folds: int = 3) -> SpanModel:
-    """Fit the field, and calibrate it on texts that it was not fitted to.
+def train(examples: list[tuple[str, int]], held_back: int = 4) -> SpanModel:
+    """Fit the field, and calibrate it on every ``held_back``-th text, which it was not fitted to.
 
-    Each of the ``folds`` parts of the sample is judged by a field fitted to the others, copies of a
-    text being in one part. Without toxic and clean examples the model scores every text with
-    the share of toxic ones.
+    Copies of a text are on one side. Where the sample is too small for toxic and clean texts on both
+    sides, all texts serve both ends. Without toxic and clean examples the model scores
+    every text with the share of toxic ones.
     """
-    texts = [text.lower().split() for text, _ in examples]
-    toxic = [label for _, label in examples]
-    share = sum(toxic) / max(1, len(toxic))
+    share = sum(label for _, label in examples) / max(1, len(examples))
     if share in (0, 1):
         return SpanModel(np.zeros(SLOTS), Chain(), 0.0, 30.0 if share else -30.0)
-    tokens = Tokens()
     distinct = sorted(set(examples), key=lambda e: (e[1], crc32(e[0].encode()), e[0]))
-    fold_of = {text: i % folds for i, (text, _) in enumerate(distinct)}
-    evidence = np.zeros(len(texts))
-    for fold in range(folds):
-        held = [i for i, (text, _) in enumerate(examples) if fold_of[text] == fold]
-        others = sorted(set(range(len(texts))).difference(held))
-        if len({toxic[i] for i in others}) < 2:  # too few examples to hold any back
-            others = range(len(texts))
-        field = _fit([texts[i] for i in others], [toxic[i] for i in others], tokens)
-        for start in range(0, len(held), 200):
-            block = held[start : start + 200]
-            evidence[block] = _judge(field, tokens, [texts[i] for i in block])[0]
-    model = _fit(texts, toxic, tokens)
-    model.slope, model.offset = _calibrate(np.log(evidence + 1e-4), np.array(toxic))
+    chosen = {text for text, _ in distinct[::held_back]}
+    judged = [e for e in examples if e[0] in chosen]
+    learned = [e for e in examples if e[0] not in chosen]
+    if any(len({label for _, label in side}) < 2 for side in (judged, learned)):
+        judged = learned = examples
+    tokens = Tokens()
+    words = lambda side: [text.lower().split() for text, _ in side]
+    model = _fit(words(learned), [label for _, label in learned], tokens)
+    texts = words(judged)
+    blocks = [texts[i : i + 200] for i in range(0, len(texts), 200)]
+    evidence = np.concatenate([_judge(model, tokens, block)[0] for block in blocks])
+    model.slope, model.offset = _calibrate(np.log(evidence + 1e-4), np.array([label for _, label in judged]))
     return model
 
 
