@@ -19,13 +19,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.common import text_of, union_all, written
+from tabwright.llm.common import arrow_batches, text_of, union_all, written
 from tabwright.operators.ordering import top_n_per_group
 
 #: Words are joined by line breaks; counts and word_ids are 64-bit, ids 32-bit integers. Plain bytes
 #: take far less memory on their way through Spark than arrays do.
 CHUNK = "lang string, words binary, counts binary, word_ids binary, ids binary"
 
+#: A chunk takes about a megabyte. Parquet holds a group of rows in memory, so groups are small.
+_CHUNKS_A_GROUP = 8
+
 #: Everything that ends a piece becomes a full stop, a tab becomes a space.
 _ENDS = bytes.maketrans(b",;:!?\n\v\f\r\t", b"......... ")
 
@@ -287,19 +290,21 @@ def collocations(
         F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
         text_of(text).cast("binary").alias("text"),
     )
-    chunks = written(rows.mapInArrow(_chunks(chunk_tokens), CHUNK), "phrase-chunks")
-    counted = chunks.select("lang", "words", "counts").mapInArrow(_word_counts, "lang string, word binary, f long")
-    words = written(counted.groupBy("lang", "word").agg(F.sum("f").alias("f")), "words")
-    totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
-    known = words.where(F.col("f") >= min_count).withColumn("id", _word_id("lang", "word"))
-    ranks = Ranks(known, ranked)
-    known = written(ranks.numbered(known), "words")
-
-    levels = [known.select(F.array("id").alias("phrase"), "f")]
-    seen: list[_Seen] = []
-    for length in range(2, longest + 1):
-        seen.append(_Seen(levels[-1], length - 1))
-        levels.append(_counted(chunks, length, ranks, seen, min_count))
+    groups = {"parquet.block.row.count.limit": _CHUNKS_A_GROUP}
+    with arrow_batches(docs.sparkSession, "4m"):
+        chunks = written(rows.mapInArrow(_chunks(chunk_tokens), CHUNK), "phrase-chunks", **groups)
+        counted = chunks.select("lang", "words", "counts").mapInArrow(_word_counts, "lang string, word binary, f long")
+        words = written(counted.groupBy("lang", "word").agg(F.sum("f").alias("f")), "words")
+        totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
+        known = words.where(F.col("f") >= min_count).withColumn("id", _word_id("lang", "word"))
+        ranks = Ranks(known, ranked)
+        known = written(ranks.numbered(known), "words")
+
+        levels = [known.select(F.array("id").alias("phrase"), "f")]
+        seen: list[_Seen] = []
+        for length in range(2, longest + 1):
+            seen.append(_Seen(levels[-1], length - 1))
+            levels.append(_counted(chunks, length, ranks, seen, min_count))
     phrases = union_all(levels[1:])
     covered = F.col("longer") * F.lit(100).cast("decimal(38,0)") >= F.col("a") * covered_percent
     best = (

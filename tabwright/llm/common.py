@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.session import fresh_dir
@@ -25,14 +26,27 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def written(df: DataFrame, job: str, partition_by: list[str] | None = None) -> DataFrame:
+def written(df: DataFrame, job: str, partition_by: list[str] | None = None, **options) -> DataFrame:
     """``df`` stored below the shared folder and read back, so that a lost executor costs a
-    read and nothing upstream runs twice."""
+    read and nothing upstream runs twice. ``options`` go to the Parquet writer."""
     path = fresh_dir(df.sparkSession, job)
-    df.write.partitionBy(*(partition_by or [])).parquet(path)
+    df.write.options(**options).partitionBy(*(partition_by or [])).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def arrow_batches(spark: SparkSession, most: str) -> Iterator[None]:
+    """Jobs that run inside hand at most ``most`` bytes (such as ``4m``) or one row at a time to
+    Python. Large rows otherwise pile up in memory, in Spark and in Python."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
