@@ -26,8 +26,8 @@ from tabwright.operators.ordering import top_n_per_group
 #: take far less memory on their way through Spark than arrays do.
 CHUNK = "lang string, words binary, counts binary, word_ids binary, ids binary"
 
-#: A chunk takes about a megabyte. Parquet holds a group of rows in memory, so groups are small.
-_CHUNKS_A_GROUP = 8
+#: A chunk takes 10 to 20 MB. Parquet holds a group of rows in memory, so each chunk is one.
+_CHUNKS_A_GROUP = 1
 
 #: Everything that ends a piece becomes a full stop, a tab becomes a space.
 _ENDS = bytes.maketrans(b",;:!?\n\v\f\r\t", b"......... ")
@@ -272,7 +272,7 @@ def collocations(
     min_count: int = 30,
     longest: int = 4,
     covered_percent: int = 80,
-    chunk_tokens: int = 100_000,
+    chunk_tokens: int = 2_000_000,
     ranked: int = 1 << 20,
     lang: str = "lang",
     text: str = "text",
