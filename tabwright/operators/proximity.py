@@ -14,6 +14,12 @@ def _in_space(radius: float) -> list[Column]:
     return [radius * F.cos(lat) * F.cos(lon), radius * F.cos(lat) * F.sin(lon), radius * F.sin(lat)]
 
 
+def close_cell(km: float, radius: float = EARTH_RADIUS_KM) -> Column:
+    """The cube of space that holds (lat, lon), so small that any two places in it are at most ``km`` apart."""
+    side = km * (1 - 1e-3) / 3**0.5
+    return F.struct(*[F.floor(x / side).alias(f"c{i}") for i, x in enumerate(_in_space(radius))])
+
+
 def spots_within(spots: DataFrame, km: float, radius: float = EARTH_RADIUS_KM) -> DataFrame:
     """Pairs of places at most ``km`` apart, each way round, without pairs of a place with itself.
 

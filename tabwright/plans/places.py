@@ -1,4 +1,5 @@
-"""Where and when businesses are found: standard city names, opening hours, nearby rivals."""
+"""Where and when businesses are found: standard city names, opening hours, nearby rivals, dining
+districts."""
 
 from __future__ import annotations
 
@@ -7,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabwright.operators.proximity import spots_within
+from tabwright.operators.groups import linked_groups
+from tabwright.operators.proximity import close_cell, spots_within
 from tabwright.plans.business import listing
 from tabwright.session import fresh_dir
 
@@ -133,6 +135,17 @@ FROM hit JOIN days ON days.d = week_hour // 24 GROUP BY ALL
 # ---------------------------------------------------------------- rivals
 
 
+def open_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``business_id``, ``lat``, ``lon`` and ``stars`` of the open restaurants whose place is known."""
+    items = F.transform(F.split("categories", ","), lambda item: F.lower(F.trim(item)))
+    return (
+        listing(spark, tables_dir)
+        .where((F.col("is_open") == 1) & F.array_contains(items, "restaurants"))
+        .select("business_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), F.col("stars").cast("double").alias("stars"))
+        .dropna(subset=["lat", "lon"])
+    )
+
+
 def restaurant_rivals(spark: SparkSession, tables_dir: str, km: float = 1.0) -> DataFrame:
     """For every open restaurant: how many others lie within ``km`` kilometres, how near the
     closest is and the mean of their stars (both NULL without rivals).
@@ -140,13 +153,7 @@ def restaurant_rivals(spark: SparkSession, tables_dir: str, km: float = 1.0) ->
     Restaurants at one spot are counted together first, so a food hall is one place however many
     it holds, and only different places are compared.
     """
-    items = F.transform(F.split("categories", ","), lambda item: F.lower(F.trim(item)))
-    restaurants = (
-        listing(spark, tables_dir)
-        .where((F.col("is_open") == 1) & F.array_contains(items, "restaurants"))
-        .select("business_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), F.col("stars").cast("double").alias("stars"))
-        .dropna(subset=["lat", "lon"])
-    )
+    restaurants = open_restaurants(spark, tables_dir)
     spots = restaurants.groupBy("lat", "lon").agg(
         F.count(F.lit(1)).alias("n"), F.count("stars").alias("rated"), F.sum("stars").alias("stars")
     )
@@ -188,3 +195,77 @@ pairs AS (
 SELECT r.business_id, count(p.km) AS rivals, min(p.km) AS nearest_km, avg(p.stars) AS rival_stars
 FROM r LEFT JOIN pairs p ON p.business_id = r.business_id AND p.km <= 1 GROUP BY r.business_id
 """
+
+
+# ---------------------------------------------------------------- districts
+
+
+def districts(restaurants: DataFrame, km: float, size: int) -> DataFrame:
+    """``business_id``, ``district`` and ``restaurants`` for every row of ``restaurants``.
+
+    A restaurant is central if at least ``size``, itself included, lie within ``km``. Central ones within
+    ``km`` of each other share a district, named after the first of them; others join their nearest central
+    restaurant within reach, and are in no district (NULL) without one.
+
+    Central restaurants of one small cell are all within reach of each other, so districts are put together
+    from cells: a crowded street adds a few links between cells, not one for each pair of restaurants.
+    """
+    spots = restaurants.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n"), F.min("business_id").alias("first"))
+    around = spots_within(spots, km).groupBy("lat", "lon").agg(F.sum("near.n").alias("near_n"))
+    central = F.col("n") + F.coalesce("near_n", F.lit(0)) >= size
+    path = os.path.join(fresh_dir(restaurants.sparkSession, "districts"), "spots")
+    ranked = spots.join(around, ["lat", "lon"], "left").select(
+        "lat", "lon", "n", "first", central.alias("central"), close_cell(km).alias("cell")
+    )
+    heads = ranked.where("central").groupBy("cell").agg(F.min("first").alias("head"))
+    ranked = ranked.join(heads, "cell", "left").drop("cell")
+    ranked.write.parquet(path)
+    spots = restaurants.sparkSession.read.schema(ranked.schema).parquet(path)
+
+    centre = spots.where("central")
+    own = spots.select("lat", "lon", "head", "central")
+    near = spots_within(spots, km).where("near.central").join(own, ["lat", "lon"])
+    links = near.where("central").select(F.col("head").alias("a"), F.col("near.head").alias("b"))
+    groups = linked_groups(links.unionByName(centre.select(F.col("head").alias("a"), F.col("head").alias("b"))).distinct())
+    nearest = F.min_by("near.head", F.struct("distance_km", "near.first")).alias("head")
+    joined = near.where("NOT central").groupBy("lat", "lon").agg(nearest)
+    placed = (
+        centre.select("lat", "lon", "head")
+        .unionByName(joined)
+        .join(groups.select(F.col("node").alias("head"), F.col("group").alias("district")), "head")
+        .join(spots.select("lat", "lon", "n"), ["lat", "lon"])
+    )
+    sizes = placed.groupBy("district").agg(F.sum("n").alias("restaurants"))
+    return (
+        restaurants.join(placed.select("lat", "lon", "district"), ["lat", "lon"], "left")
+        .join(sizes, "district", "left")
+        .select("business_id", "district", "restaurants")
+    )
+
+
+def restaurant_districts(spark: SparkSession, tables_dir: str, km: float = 1.0, size: int = 4) -> DataFrame:
+    """The dining district of every open restaurant, across city and state borders, and its size."""
+    return districts(open_restaurants(spark, tables_dir), km, size)
+
+
+RESTAURANT_DISTRICTS_SQL = """
+WITH RECURSIVE r AS (
+  SELECT business_id AS id, radians(latitude) AS lat, radians(longitude) AS lon FROM business_listing
+  WHERE is_open = 1 AND latitude IS NOT NULL AND longitude IS NOT NULL
+    AND list_contains(list_transform(string_split(categories, ','), lambda s: lower(trim(s))), 'restaurants')),
+pairs AS (
+  SELECT a.id AS a, b.id AS b, 2 * 6371 * asin(sqrt(least(1.0,
+           pow(sin((b.lat - a.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2)))) AS km
+  FROM r a, r b),
+near AS (SELECT * FROM pairs WHERE km <= 1),
+central AS (SELECT a AS id FROM near GROUP BY a HAVING count(*) >= 4),
+links AS (SELECT a, b FROM near WHERE a IN (FROM central) AND b IN (FROM central)),
+chains AS (SELECT a, b FROM links UNION SELECT c.a, l.b FROM chains c JOIN links l ON l.a = c.b),
+heads AS (SELECT a AS id, min(b) AS district FROM chains GROUP BY a),
+placed AS (
+  FROM heads UNION ALL
+  SELECT a, district FROM near JOIN heads ON heads.id = b WHERE a NOT IN (FROM central)
+  QUALIFY row_number() OVER (PARTITION BY a ORDER BY km, b) = 1)
+SELECT r.id AS business_id, district, CASE WHEN district IS NOT NULL THEN count(*) OVER (PARTITION BY district) END AS restaurants
+FROM r LEFT JOIN placed ON placed.id = r.id
+"""

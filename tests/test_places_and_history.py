@@ -6,6 +6,7 @@ from __future__ import annotations
 import json
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -36,6 +37,33 @@ def test_neighbours_are_found_everywhere_on_the_globe(spark):
     assert pairs == {(a, b) for a in spots for b in spots if a != b and km_between(a, b) <= 1.0}
 
 
+def test_districts_equal_a_search_over_all_pairs(spark):
+    rng = random.Random(11)
+    street = [(40 + i * 0.004, 180 - i * 0.0001) for i in range(12)]  # a chain far longer than the reach
+    crowd = [(10 + rng.gauss(0, 0.01), 20 + rng.gauss(0, 0.01)) for _ in range(60)]
+    places_of = {f"b{i:03}": spot for i, spot in enumerate([*street, *crowd, *[(0.0, 0.0)] * 4, (5.0, 5.0), (5.0, 5.001)])}
+    near = {a: [b for b in places_of if km_between(places_of[a], places_of[b]) <= 1.0] for a in places_of}
+    central = {a for a in near if len(near[a]) >= 4}
+    district = {}
+    for start in sorted(central):
+        queue = [start] if start not in district else []
+        while queue:
+            at = queue.pop()
+            if at not in district:
+                district[at] = start
+                queue += [b for b in near[at] if b in central]
+    for a in sorted(set(near) - central):
+        options = [(km_between(places_of[a], places_of[b]), b) for b in near[a] if b in central]
+        district[a] = district[min(options)[1]] if options else None
+    sizes = Counter(district.values())
+    rows = [(a, *spot) for a, spot in places_of.items()]
+    found = places.districts(spark.createDataFrame(rows, "business_id string, lat double, lon double"), 1.0, 4).collect()
+    assert {r.business_id: (r.district, r.restaurants) for r in found} == {
+        a: (d, sizes[d] if d else None) for a, d in district.items()
+    }
+    assert len(found) == len(places_of) and None in sizes and len(sizes) > 3
+
+
 def test_regression_equals_least_squares(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(1e6, 5, 300)

@@ -95,6 +95,7 @@ CASES = [
     (places.city_standard_job, places.CITY_STANDARD_JOB_SQL),
     (places.open_businesses_by_hour, places.OPEN_BUSINESSES_BY_HOUR_SQL),
     (places.restaurant_rivals, places.RESTAURANT_RIVALS_SQL),
+    (places.restaurant_districts, places.RESTAURANT_DISTRICTS_SQL),
     (api.api_product_flatten, api.API_PRODUCT_FLATTEN_SQL),
     (api.product_catalogue_job, api.PRODUCT_CATALOGUE_JOB_SQL),
     (films.actor_separation, films.ACTOR_SEPARATION_SQL),
