@@ -209,22 +209,22 @@ def districts(restaurants: DataFrame, km: float, size: int) -> DataFrame:
 
     Central restaurants of one small cell are all within reach of each other, so districts are put together
     from cells: a crowded street adds a few links between cells, not one for each pair of restaurants.
+    Every joined table grows with the restaurants, so all are merged rather than broadcast by the driver.
     """
     spots = restaurants.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n"), F.min("business_id").alias("first"))
     around = spots_within(spots, km).groupBy("lat", "lon").agg(F.sum("near.n").alias("near_n"))
     central = F.col("n") + F.coalesce("near_n", F.lit(0)) >= size
     path = os.path.join(fresh_dir(restaurants.sparkSession, "districts"), "spots")
-    ranked = spots.join(around, ["lat", "lon"], "left").select(
+    ranked = spots.join(around.hint("merge"), ["lat", "lon"], "left").select(
         "lat", "lon", "n", "first", central.alias("central"), close_cell(km).alias("cell")
     )
     heads = ranked.where("central").groupBy("cell").agg(F.min("first").alias("head"))
-    ranked = ranked.join(heads, "cell", "left").drop("cell")
+    ranked = ranked.join(heads.hint("merge"), "cell", "left").drop("cell")
     ranked.write.parquet(path)
     spots = restaurants.sparkSession.read.schema(ranked.schema).parquet(path)
 
     centre = spots.where("central")
-    own = spots.select("lat", "lon", "head", "central")
-    near = spots_within(spots, km).where("near.central").join(own, ["lat", "lon"])
+    near = spots_within(spots, km, own=["head", "central"]).where("near.central")
     links = near.where("central").select(F.col("head").alias("a"), F.col("near.head").alias("b"))
     groups = linked_groups(links.unionByName(centre.select(F.col("head").alias("a"), F.col("head").alias("b"))).distinct())
     nearest = F.min_by("near.head", F.struct("distance_km", "near.first")).alias("head")
@@ -232,13 +232,13 @@ def districts(restaurants: DataFrame, km: float, size: int) -> DataFrame:
     placed = (
         centre.select("lat", "lon", "head")
         .unionByName(joined)
-        .join(groups.select(F.col("node").alias("head"), F.col("group").alias("district")), "head")
-        .join(spots.select("lat", "lon", "n"), ["lat", "lon"])
+        .join(groups.select(F.col("node").alias("head"), F.col("group").alias("district")).hint("merge"), "head")
+        .join(spots.select("lat", "lon", "n").hint("merge"), ["lat", "lon"])
     )
     sizes = placed.groupBy("district").agg(F.sum("n").alias("restaurants"))
     return (
-        restaurants.join(placed.select("lat", "lon", "district"), ["lat", "lon"], "left")
-        .join(sizes, "district", "left")
+        restaurants.join(placed.select("lat", "lon", "district").hint("merge"), ["lat", "lon"], "left")
+        .join(sizes.hint("merge"), "district", "left")
         .select("business_id", "district", "restaurants")
     )
 

@@ -7,7 +7,9 @@ import os
 
 import pytest
 
-from tabwright.plans import aircraft, births, business, films, wrangle
+from tabwright.operators.groups import linked_groups
+from tabwright.operators.proximity import spots_within
+from tabwright.plans import aircraft, births, business, films, places, wrangle
 
 JOBS = [
     business.top_cities,
@@ -76,3 +78,14 @@ def test_results_do_not_depend_on_partition_count(spark, data_root, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_growing_tables_of_places_and_links_are_not_broadcast(spark, data_root):
+    spots = spark.createDataFrame([(1.0, 1.0), (1.0, 1.001)], "lat double, lon double")
+    links = spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")
+    for df in (
+        places.restaurant_districts(spark, os.path.join(data_root, "sf0.001")),
+        spots_within(spots, 1.0),
+        linked_groups(links),
+    ):
+        assert "Broadcast" not in executed_plan(df)
