@@ -3,7 +3,7 @@
 import random
 
 from tabwright.operators.groups import linked_groups
-from tabwright.plans.duplicates import publish_businesses, same_businesses
+from tabwright.plans.duplicates import _meeting_points, publish_businesses, same_businesses
 from tabwright.session import fresh_dir
 
 COLUMNS = "listing_id string, name string, address string, city string, state string"
@@ -43,3 +43,15 @@ def test_spellings_of_a_business_are_told_from_branches(spark):
     published = [r.listing_id for r in spark.read.parquet(f"{out}/businesses").collect()]
     assert sorted(published) == sorted(set(found.values()))
     assert same_businesses(listings.limit(0)).count() == 0
+
+
+def test_only_spellings_with_words_in_common_meet(spark):
+    # made-up listings: "b" shares first letters and all but one digit with "a", "c" is "a" misspelled
+    rows = [
+        ("a", "FL", ["books", "harbor"], ["1497", "ave", "union"]),
+        ("b", "FL", ["bakery", "hilltop"], ["1498", "alley", "upper"]),
+        ("c", "FL", ["bks", "harbor"], ["1498", "avenue", "union"]),
+    ]
+    listed = spark.createDataFrame(rows, "id string, state string, name_words array<string>, address_words array<string>")
+    keys = {r.id: set(r["keys"]) for r in listed.select("id", _meeting_points().alias("keys")).collect()}
+    assert keys["a"] & keys["c"] and not keys["a"] & keys["b"]
