@@ -3,7 +3,8 @@
 Byte-level BPE never merges across a space that follows a non-space character, nor between a
 word's letters and the punctuation after them. Texts are cut there, and the library encodes each
 distinct piece once per Python worker. Words repeat so often that this takes a small part of the
-time of encoding every text anew; the ids are the same.
+time of encoding every text anew; the ids are the same. Of many texts, each distinct word is looked
+up once and new words are merged many in one call; Arrow puts the ids together.
 """
 
 from __future__ import annotations
@@ -14,9 +15,13 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
+from operator import attrgetter
 from string import punctuation
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: A space between white space and more white space or the end: its token depends on both sides.
 _TANGLED = re.compile(r"\s (?:\s|\Z)")
@@ -31,6 +36,14 @@ _BREAK = "\x01"
 #: cached pieces bounds the memory they take.
 _LONGEST_KEPT = 100
 
+#: Texts are encoded together up to this many characters.
+_TOGETHER = 16_000_000
+
+#: New words merged in one call.
+_MERGED_AT_ONCE = 200
+
+_ID = attrgetter("id")
+
 #: The visible characters by which byte-level vocabularies write white space and control bytes:
 #: printable Latin-1 bytes stand for themselves, the others follow from code point 256 on.
 _WRITTEN = {
@@ -90,6 +103,7 @@ class Encoder:
             self.spaced = _Pieces(" ", self._whole, library.model)
             self.plain = _Pieces("", self._whole, library.model)
             self.spaced.after_break = self.plain.after_break = self.plain
+            self.spaced.openers = _openers(library.get_vocab(), described["model"])
 
     def _whole(self, text: str) -> bytes:
         return array("I", self._library(text)).tobytes()
@@ -97,11 +111,9 @@ class Encoder:
     def __call__(self, text: str | None) -> bytes:
         """The ids of one text; a null text counts as empty."""
         text = text or ""
-        if self.spaced is None or _BREAK in text or any(s in text for s in self.special):
+        if self._uncut(text):
             return self._whole(text)
-        if 2 * (len(self.spaced) + len(self.plain)) > self.max_pieces:
-            self.spaced.age()
-            self.plain.age()
+        self._make_room()
         first, *words = text.replace("\n", " " + _BREAK).split(" ")
         try:
             return self.plain.of(first) + b"".join(map(self.spaced.__getitem__, words))
@@ -111,6 +123,52 @@ class Encoder:
             first, *words = text.split(" ")
             return self.plain.of(first) + b"".join(map(self.spaced.of, words))
 
+    def many(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text, for texts of a few million characters altogether."""
+        self._make_room()
+        # every text starts like a line, so that its first word has no space before it either
+        marked = [None if self._uncut(t or "") else _BREAK + (t or "").replace("\n", " " + _BREAK) for t in texts]
+        words = pc.split_pattern(pa.array(marked, pa.string()), " ")
+        found = words.values.dictionary_encode()
+        pieces = [] if self.spaced is None else self.spaced.each(found.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = pa.array(pieces, pa.binary()).take(found.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int32, len(ids) + 1) // 4
+        joined = np.frombuffer(ids.buffers()[2] or b"", np.uint32, ends[-1])
+        bounds = words.offsets.to_numpy()
+        unknown = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
+        alone = np.array([m is None for m in marked], bool)
+        alone[np.searchsorted(bounds, unknown, "right") - 1] = True
+        for text, by_itself, start, end in zip(texts, alone, ends[bounds[:-1]], ends[bounds[1:]], strict=True):
+            if by_itself:
+                yield np.frombuffer(self(text), np.uint32)
+            else:
+                yield joined[start + len(self.spaced.line_break) // 4 : end]
+
+    def _uncut(self, text: str) -> bool:
+        """Whether the library has to encode the text as a whole."""
+        return self.spaced is None or _BREAK in text or any(s in text for s in self.special)
+
+    def _make_room(self) -> None:
+        if self.spaced is not None and 2 * (len(self.spaced) + len(self.plain)) > self.max_pieces:
+            self.spaced.age()
+            self.plain.age()
+
+
+def _openers(vocabulary: dict[str, int], model: dict) -> np.ndarray | None:
+    """Which ids stand for a space and what follows it. None if the ids of a word can depend on
+    the words beside it, so that several words cannot be merged in one call."""
+    space = chr(_WRITTEN[32])
+    settings = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if space not in vocabulary or any(map(model.get, settings)):
+        return None
+    read = {written: byte for byte, written in _WRITTEN.items()}
+    inside = (token.translate(read) for token in vocabulary if space in token.lstrip(space))
+    if any(re.search(r"\S ", text.encode("latin-1").decode(errors="replace")) for text in inside):
+        return None
+    found = np.zeros(max(vocabulary.values()) + 1, bool)
+    found[[i for token, i in vocabulary.items() if token.startswith(space)]] = True
+    return found
+
 
 class _BlankEdge(Exception):
     """A word is empty or has white space at an end, so several spaces may belong together."""
@@ -120,10 +178,11 @@ class _Pieces(dict):
     """The ids of words, each with ``prefix`` before it, worked out when first asked for."""
 
     after_break: _Pieces
+    openers: np.ndarray | None = None
 
     def __init__(self, prefix: str, whole: Callable[[str], bytes], merges):
         self.prefix, self.whole, self.merges = prefix, whole, merges
-        self.marks: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
         self.line_break = whole("\n")
 
@@ -131,7 +190,40 @@ class _Pieces(dict):
         """Keep the pieces as the older half, from which those asked for again come back."""
         self.older = self.copy()
         self.clear()
-        self.marks.clear()
+        self.marks = {"": b""}
+
+    def each(self, words: list[str]) -> list[bytes | None]:
+        """The ids of every word; None for a word that has white space at an end or is empty."""
+        found = list(map(self.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        letters = [words[i].rstrip(punctuation) for i in new]
+        self._merge_together(letters)
+        for i, start in zip(new, letters, strict=True):
+            word = words[i]
+            mark = self.marks.get(word[len(start) :])
+            if mark is not None and start in self and start.isalpha():
+                found[i] = self[start] + mark
+                continue
+            try:
+                found[i] = self[word]
+            except _BlankEdge:
+                pass
+        return found
+
+    def _merge_together(self, words: list[str]) -> None:
+        """Work out those of ``words`` that are all letters, many in a call."""
+        if self.openers is None:
+            return
+        new = {w for w in words if w not in self and w.isalpha() and len(w) <= _LONGEST_KEPT}
+        again = new & self.older.keys()
+        self.update((word, self.older[word]) for word in again)
+        new = sorted(new - again, key=str.isascii)  # other letters take longer to write as bytes
+        for at in range(0, len(new), _MERGED_AT_ONCE):
+            some = new[at : at + _MERGED_AT_ONCE]
+            ids = self._merged(self.prefix + self.prefix.join(some))
+            starts = 4 * np.flatnonzero(self.openers[np.frombuffer(ids, np.uint32)])
+            for word, (start, end) in zip(some, pairwise([*starts.tolist(), len(ids)]), strict=True):
+                self[word] = ids[start:end]
 
     def __missing__(self, word: str) -> bytes:
         if word.startswith(_BREAK):
@@ -164,16 +256,25 @@ class _Pieces(dict):
             return self.whole(self.prefix + word)
 
     def _merged(self, piece: str) -> bytes:
-        """The ids of a piece that the library would not cut before merging."""
+        """The ids of text whose pieces, as the library would cut it, do not merge with each other."""
         if piece.isascii():
             written = piece.replace(" ", chr(_WRITTEN[32]))
         else:
             written = piece.encode().decode("latin-1").translate(_WRITTEN)
-        return array("I", [t.id for t in self.merges.tokenize(written)]).tobytes()
+        return array("I", list(map(_ID, self.merges.tokenize(written)))).tobytes()
 
 
 def encoded(texts: Iterable[str | None], path: str) -> Iterator[np.ndarray]:
     """The ids of each text as an unsigned 32-bit array."""
     encode = encoder(path)
+    together, size = [], 0
     for text in texts:
-        yield np.frombuffer(encode(text), np.uint32)
+        if size + len(text or "") > _TOGETHER:
+            yield from encode.many(together)
+            together, size = [], 0
+        if len(text or "") > _TOGETHER:
+            yield np.frombuffer(encode(text), np.uint32)
+            continue
+        together.append(text)
+        size += len(text or "")
+    yield from encode.many(together)

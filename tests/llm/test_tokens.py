@@ -13,7 +13,7 @@ from tabwright.llm.huffman import Code, code_lengths
 from tabwright.llm.packing import checksum, pack
 from tabwright.llm.token_counts import count_tokens
 from tabwright.llm.token_files import read_token_files, write_token_files
-from tabwright.llm.tokens import Encoder, tokenizer_path
+from tabwright.llm.tokens import Encoder, encoded, tokenizer_path
 from tabwright.session import fresh_dir
 
 
@@ -39,6 +39,35 @@ def test_many_lines_without_spaces_are_encoded_and_not_kept(library):
     assert sum(map(len, [*encode.plain, *encode.spaced])) < 10_000
 
 
+def test_texts_encoded_together_equal_the_librarys(library, monkeypatch):
+    made = random.Random(2)
+    texts = ["".join(made.choice("ab1,'s  \n\té\xa0 ") for _ in range(made.randint(0, 16))) for _ in range(4000)]
+    texts += [None, "", "a<|endoftext|> b", "a\x01b\nc", "\nb\n", "one two,\nthree. éé two!", "long " * 200]
+    for together in (100, 1_000_000):
+        monkeypatch.setattr("tabwright.llm.tokens._TOGETHER", together)
+        got = [ids.tolist() for ids in encoded(texts, tokenizer_path("byte_bpe_50k.json"))]
+        assert got == [library(text) for text in texts]
+    assert not list(encoded([], tokenizer_path("byte_bpe_50k.json")))
+
+
+def test_new_words_are_merged_many_in_a_call(library):
+    encode = Encoder(tokenizer_path("byte_bpe_50k.json"), max_pieces=3000)
+    calls, merges = [], encode.spaced.merges
+
+    class Counted:
+        def tokenize(self, piece):
+            calls.append(piece)
+            return merges.tokenize(piece)
+
+    encode.spaced.merges = Counted()
+    letters = "abcdefghij"
+    words = [a + b + c + "é" * (a == b) for a in letters for b in letters for c in letters]
+    for _ in range(3):
+        texts = ["x " + " ".join(words[i::10]) + "." for i in range(10)]
+        assert [ids.tolist() for ids in encode.many(texts)] == [library(text) for text in texts]
+    assert len(calls) < len(words) / 20
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_other_tokenizers_encode_whole_texts(name):
     path = tokenizer_path(name)
@@ -49,6 +78,7 @@ def test_other_tokenizers_encode_whole_texts(name):
 
         want = sentencepiece.SentencePieceProcessor(model_file=path).encode("Two  Words,")
     assert np.frombuffer(Encoder(path)("Two  Words,"), np.uint32).tolist() == want
+    assert [ids.tolist() for ids in encoded(["Two  Words,", None], path)] == [want, []]
 
 
 def test_windows_hold_every_id_once_without_gaps(odd, none, library):
