@@ -4,7 +4,7 @@ Texts are cut into pieces at punctuation and line breaks, and stretches of docum
 of word ids ranked by frequency. A chunk counts neighbouring ids in square tiles: a well filled
 tile is an array that ``numpy.bincount`` addresses directly, the others are sorted coordinates.
 Frequent pairs are ranked anew and paired with the next word, and so on for longer phrases. Spark
-adds up the chunks. Between lengths, a bitmap of fixed size tells which shorter phrases are
+adds up the chunks, which travel as sorted arrays since those compress far better than rows. Between lengths, a bitmap of fixed size tells which shorter phrases are
 frequent; it may let a rare one through, which the next count drops, but never loses one.
 """
 
@@ -36,6 +36,10 @@ _ENDS = bytes.maketrans(b",;:!?\n\v\f\r\t", b"......... ")
 _BITS = 1 << 24
 
 
+#: Groups in which phrases travel; also the most tasks that can add up their counts.
+_GROUPS = 1024
+
+
 class _Words(dict):
     """Numbers words from 1 in order of appearance; 0 is the end of a piece."""
 
@@ -223,20 +227,51 @@ def phrase_counts(
     raise ValueError("phrases have at least two words")
 
 
+def grouped(phrases: np.ndarray, counts: np.ndarray) -> list[pa.Array]:
+    """The phrases of a chunk in at most ``_GROUPS`` rows: the group, then as arrays the lower and the upper 32
+    bits of each word's number and the counts, sorted by phrase.
+
+    Phrases with one first word share a group, where they compress best. Those of the most frequent
+    words are dealt over several groups by their second word, so that no task gets all of them.
+    """
+    first, second = phrases[:, 0], phrases[:, 1]
+    parts = np.where((first >= 0) & (first < 64), 64 // (first % 64 + 1), 1)
+    group = (first % _GROUPS + second % parts * 17) % _GROUPS
+    order = np.lexsort([*phrases.T[::-1], group])
+    group = group[order]
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    offsets = pa.array(np.append(starts, len(group)), pa.int32())
+    words = phrases[order].T
+    lists = [*(half for word in words for half in (word, word >> 32)), counts[order]]
+    return [
+        pa.array(group[starts]),
+        *(pa.ListArray.from_arrays(offsets, pa.array(values.astype(np.int32))) for values in lists),
+    ]
+
+
 def _counted(chunks: DataFrame, words: int, ranks: Ranks, seen: list[_Seen], min_count: int) -> DataFrame:
     """``phrase`` (its word numbers) and ``f`` of all phrases of a length found often enough."""
-    names = [f"w{i}" for i in range(words)]
+    halves = [f"{half}{i}" for i in range(words) for half in ("low", "high")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for hashes, ids in zip(*batch.columns, strict=True):
                 numbers = ranks(np.frombuffer(hashes.as_py(), np.uint64))
-                phrases, counts = phrase_counts(np.frombuffer(ids.as_py(), np.int32), numbers, words, seen)
-                columns = [*phrases.T, counts]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[*names, "n"])
+                found = phrase_counts(np.frombuffer(ids.as_py(), np.int32), numbers, words, seen)
+                yield pa.RecordBatch.from_arrays(grouped(*found), names=["group", *halves, "n"])
 
-    rows = chunks.select("word_ids", "ids").mapInArrow(run, ", ".join(f"{c} long" for c in [*names, "n"]))
-    found = rows.groupBy(*names).agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
+    schema = ", ".join(["group long", *(f"{c} array<int>" for c in [*halves, "n"])])
+    rows = chunks.select("word_ids", "ids").mapInArrow(run, schema).repartition("group")
+    whole = [F.expr(f"shiftleft(cast(high{i} as long), 32) | (cast(low{i} as long) & 4294967295)") for i in range(words)]
+    names = [f"w{i}" for i in range(words)]
+    # grouping by the group as well lets Spark add up the rows where they are
+    found = (
+        rows.select("group", F.inline(F.arrays_zip(*halves, "n")))
+        .select("group", *(number.alias(name) for number, name in zip(whole, names, strict=True)), "n")
+        .groupBy("group", *names)
+        .agg(F.sum("n").alias("f"))
+        .where(F.col("f") >= min_count)
+    )
     return written(found.select(F.array(*names).alias("phrase"), "f"), "phrases")
 
 

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tabwright.llm.collocations import collocations, pair_counts
+from tabwright.llm.collocations import collocations, grouped, pair_counts
 
 
 def plain_collocations(rows, top, min_count):
@@ -68,3 +68,21 @@ def test_tiles_count_every_pair_once():
         got = dict(zip(zip(rows.tolist(), columns.tolist(), strict=True), counts.tolist(), strict=True))
         assert len(rows) == len(got)
         assert got == Counter(zip(left.tolist(), right.tolist(), strict=True))
+
+
+def test_phrases_travel_in_few_rows_and_frequent_words_in_several():
+    made = np.random.default_rng(4)
+    phrases = np.unique(made.geometric(0.001, (50_000, 2)) - 1, axis=0)
+    phrases = np.concatenate([phrases, [[0, i] for i in range(20_000, 30_000)], [[-(1 << 62) - 5, 3], [7, -1]]])
+    counts = np.arange(1, len(phrases) + 1)
+    group, *halves, n = (column.to_pylist() for column in grouped(phrases, counts))
+    assert len(group) == len(set(group)) <= 1024
+    got, groups_of_first = {}, set()
+    for g, low0, high0, low1, high1, times in zip(group, *halves, n, strict=True):
+        for a, b, c, d, f in zip(low0, high0, low1, high1, times, strict=True):
+            got[(b << 32) + a % (1 << 32), (d << 32) + c % (1 << 32)] = f
+            if (a, b) == (0, 0):
+                groups_of_first.add(g)
+    assert got == dict(zip(map(tuple, phrases.tolist()), counts.tolist(), strict=True))
+    assert len(groups_of_first) == 64
+    assert all(len(column) == 0 for column in grouped(phrases[:0], counts[:0]))
