@@ -3,9 +3,11 @@
 Texts are cut into pieces at punctuation and line breaks, and stretches of documents become chunks
 of word ids ranked by frequency. A chunk counts neighbouring ids in square tiles: a well filled
 tile is an array that ``numpy.bincount`` addresses directly, the others are sorted coordinates.
-Frequent pairs are ranked anew and paired with the next word, and so on for longer phrases. Spark
-adds up the chunks, which travel as sorted arrays since those compress far better than rows. Between lengths, a bitmap of fixed size tells which shorter phrases are
-frequent; it may let a rare one through, which the next count drops, but never loses one.
+Frequent pairs are ranked anew and paired with the next word, and so on for longer phrases. The
+counts of all chunks travel as sorted arrays, which compress far better than rows, and are added up
+where they meet, so that only frequent phrases become rows. Between lengths, a bitmap of fixed size
+tells which shorter phrases are frequent; it may let a rare one through, which the next count drops,
+but never loses one.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +42,9 @@ _BITS = 1 << 24
 #: Groups in which phrases travel; also the most tasks that can add up their counts.
 _GROUPS = 1024
 
+#: Counts of phrases that a task holds at once, up to 160 MB; larger groups are added up in parts.
+_HELD = 4_000_000
+
 
 class _Words(dict):
     """Numbers words from 1 in order of appearance; 0 is the end of a piece."""
@@ -249,6 +255,41 @@ def grouped(phrases: np.ndarray, counts: np.ndarray) -> list[pa.Array]:
     ]
 
 
+def added_up(
+    words: int, min_count: int, most: int = _HELD
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that adds up the rows of one group, as ``grouped`` makes them: the phrases found at
+    least ``min_count`` times as word numbers ``w0``, ``w1`` and so on, and their counts ``n``.
+
+    A group with more than ``most`` different phrases gives all of them, in parts still to be added up.
+    """
+    names = [f"w{i}" for i in range(words)]
+
+    def unpacked(batch: pa.RecordBatch) -> pa.Table:
+        values = lambda column: batch[column].flatten().to_numpy().astype(np.int64)
+        numbers = [values(f"high{i}") << 32 | values(f"low{i}") & 0xFFFFFFFF for i in range(words)]
+        return pa.table([*numbers, values("n")], names=[*names, "n"])
+
+    def summed(parts: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(parts).group_by(names, use_threads=False).aggregate([("n", "sum")])
+        return sums.select([*names, "n_sum"]).rename_columns([*names, "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, whole = [], True
+        for batch in batches:
+            held.append(unpacked(batch))
+            if sum(map(len, held)) > most:
+                held = [summed(held)]
+                if len(held[0]) > most // 2:
+                    yield from held[0].to_batches()
+                    held, whole = [], False
+        if held:
+            sums = summed(held)
+            yield from (sums.filter(pc.field("n") >= min_count) if whole else sums).to_batches()
+
+    return run
+
+
 def _counted(chunks: DataFrame, words: int, ranks: Ranks, seen: list[_Seen], min_count: int) -> DataFrame:
     """``phrase`` (its word numbers) and ``f`` of all phrases of a length found often enough."""
     halves = [f"{half}{i}" for i in range(words) for half in ("low", "high")]
@@ -261,17 +302,10 @@ def _counted(chunks: DataFrame, words: int, ranks: Ranks, seen: list[_Seen], min
                 yield pa.RecordBatch.from_arrays(grouped(*found), names=["group", *halves, "n"])
 
     schema = ", ".join(["group long", *(f"{c} array<int>" for c in [*halves, "n"])])
-    rows = chunks.select("word_ids", "ids").mapInArrow(run, schema).repartition("group")
-    whole = [F.expr(f"shiftleft(cast(high{i} as long), 32) | (cast(low{i} as long) & 4294967295)") for i in range(words)]
+    rows = chunks.select("word_ids", "ids").mapInArrow(run, schema)
     names = [f"w{i}" for i in range(words)]
-    # grouping by the group as well lets Spark add up the rows where they are
-    found = (
-        rows.select("group", F.inline(F.arrays_zip(*halves, "n")))
-        .select("group", *(number.alias(name) for number, name in zip(whole, names, strict=True)), "n")
-        .groupBy("group", *names)
-        .agg(F.sum("n").alias("f"))
-        .where(F.col("f") >= min_count)
-    )
+    sums = rows.groupBy("group").applyInArrow(added_up(words, min_count), ", ".join(f"{c} long" for c in [*names, "n"]))
+    found = sums.groupBy(*names).agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
     return written(found.select(F.array(*names).alias("phrase"), "f"), "phrases")
 
 

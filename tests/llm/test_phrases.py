@@ -5,9 +5,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tabwright.llm.collocations import collocations, grouped, pair_counts
+from tabwright.llm.collocations import added_up, collocations, grouped, pair_counts
 
 
 def plain_collocations(rows, top, min_count):
@@ -86,3 +87,26 @@ def test_phrases_travel_in_few_rows_and_frequent_words_in_several():
     assert got == dict(zip(map(tuple, phrases.tolist()), counts.tolist(), strict=True))
     assert len(groups_of_first) == 64
     assert all(len(column) == 0 for column in grouped(phrases[:0], counts[:0]))
+
+
+def test_counts_of_many_chunks_become_one_row_for_each_frequent_phrase():
+    made = np.random.default_rng(6)
+    expected, batches = Counter(), []
+    for _ in range(40):
+        phrases = np.unique(made.integers(-3, 9, (200, 3)) * ((1 << 32) + 5), axis=0)
+        counts = made.integers(1, 4, len(phrases))
+        expected.update(dict(zip(map(tuple, phrases.tolist()), counts.tolist(), strict=True)))
+        names = ["group", "low0", "high0", "low1", "high1", "low2", "high2", "n"]
+        batches.append(pa.RecordBatch.from_arrays(grouped(phrases, counts), names=names))
+
+    def rows(most):
+        return [tuple(row.values()) for batch in added_up(3, 12, most)(iter(batches)) for row in batch.to_pylist()]
+
+    frequent = {phrase: n for phrase, n in expected.items() if n >= 12}
+    assert 0 < len(frequent) < len(expected)
+    for most in (1_000_000, 4000):  # all at once, and several times over
+        assert sorted(rows(most)) == sorted((*phrase, n) for phrase, n in frequent.items())
+    parts = Counter()
+    for *phrase, n in rows(500):  # too many phrases to hold: nothing is dropped before all is added up
+        parts[tuple(phrase)] += n
+    assert parts == expected
