Linked groups: merge nodes round by round, so that the links shrink

Symptom: restaurant_districts cost far more than ten times as much on ten times the listings; putting linked cells together took most of it.
Evidence: Every round shuffled all links again, and the rounds grew with the length of the chains: 2 on 102 links, 22 on 30,613.
Fix: Each round merges nodes with a neighbour and keeps only the links between merged nodes, so later rounds handle ever fewer. Groups keep their names and members; business_duplicates uses the same operator.
Effect: at 1 GB of input CPU 681 -> 297 s, shuffle 3.23 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 0.20 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 112 -> 106 MB; at 6 GB of input CPU 2578 -> 910 s, shuffle 21.54 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 15.87 -> 1.08 GB, longest task 42 -> 27 s, peak JVM execution memory of a task 289 -> 161 MB; with hot keys, at 1 GB of input CPU 639 -> 348 s, shuffle 3.23 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 0.20 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 112 -> 106 MB.

@@ -4,46 +4,61 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.session import fresh_dir
 
 
-def _kept(df: DataFrame, folder: str, step: int) -> DataFrame:
+def _kept(df: DataFrame, folder: str, step: int | str) -> DataFrame:
     path = os.path.join(folder, str(step))
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _merged(links: DataFrame, step: int) -> DataFrame:
+    """Each ``node`` with the one it is merged ``into``: the first of itself and its neighbours in the order of ``step``."""
+
+    def place(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(step), node).alias("at"), F.col(node).alias("node"))
+
+    first = links.groupBy("a").agg(F.min(place("b")).alias("b"))
+    return first.select(F.col("a").alias("node"), F.least(place("a"), "b")["node"].alias("into"))
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """``node`` and ``group``, the smallest node it is linked to directly or through others.
 
-    ``links`` has columns ``a`` and ``b``; only nodes that occur there are returned. In every round
-    each node takes the smallest group among its neighbours and then that group's own group, so
-    long chains shrink by half and the rounds grow with the logarithm of the longest. Each round is
-    written to the shared folder, so a lost executor costs one round at most. Joins are merges, so no
-    table of nodes passes through the driver to be broadcast, however many rounds there are.
+    ``links`` has columns ``a`` and ``b``; only nodes that occur there are returned, and links with a
+    NULL end are ignored. In every round each node is merged into the first of itself and its neighbours,
+    and only the links between merged nodes are kept. "First" follows an order shuffled anew each round,
+    which merges a fair share of the nodes whatever the links look like: the rounds grow with the logarithm
+    of the nodes, and all of them together handle little more than the first. Each round is written to the
+    shared folder, so a lost executor costs one round at most. Joins are merges, so no table of nodes passes
+    through the driver to be broadcast, however many rounds there are.
     """
     folder = fresh_dir(links.sparkSession, "linked-groups")
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = _kept(both.distinct(), folder, 0)
-    groups = _kept(both.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("group")), folder, 1)
-    step = 2
+    links = links.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    links = _kept(both.distinct(), folder, 0)
+    rounds = [_merged(links, 0)]
     while True:
-        near = (
-            both.join(groups.withColumnRenamed("node", "b").hint("merge"), "b")
-            .groupBy(F.col("a").alias("node"))
-            .agg(F.min("group").alias("near"))
-        )
-        own = groups.select(F.col("node").alias("group"), F.col("group").alias("farther"))
-        moved = (
-            groups.join(own.hint("merge"), "group")
-            .join(near.hint("merge"), "node")
-            .select("node", F.least("farther", "near").alias("group"), (F.least("farther", "near") < F.col("group")).alias("moved"))
+        ends = rounds[-1].hint("merge")
+        links = (
+            links.join(ends.select(F.col("node").alias("a"), F.col("into").alias("c")), "a")
+            .join(ends.select(F.col("node").alias("b"), F.col("into").alias("d")), "b")
+            .where("c <> d")
+            .select(F.col("c").alias("a"), F.col("d").alias("b"))
         )
-        moved = _kept(moved, folder, step)
-        groups = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            return groups
-        step += 1
+        links = _kept(links.distinct(), folder, len(rounds))
+        if links.isEmpty():
+            break
+        rounds.append(_merged(links, len(rounds)))
+
+    merged = rounds.pop()
+    while rounds:
+        farther = merged.select(F.col("node").alias("into"), F.col("into").alias("last"))
+        merged = rounds.pop().join(farther.hint("merge"), "into", "left").select("node", F.coalesce("last", "into").alias("into"))
+    merged = _kept(merged, folder, "merged")
+    names = merged.groupBy("into").agg(F.min("node").alias("group"))
+    return merged.join(names.hint("merge"), "into").select("node", "group")

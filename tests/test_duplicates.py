@@ -2,6 +2,7 @@
 
 import random
 
+from tabwright.operators import groups
 from tabwright.operators.groups import linked_groups
 from tabwright.plans.duplicates import _meeting_points, publish_businesses, same_businesses
 from tabwright.session import fresh_dir
@@ -23,6 +24,27 @@ def test_groups_equal_a_plain_search(spark):
     assert linked_groups(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_links_to_nothing_are_ignored(spark):
+    links = [("b", "a"), ("b", None), (None, "c"), (None, None), ("d", "d"), ("b", "a")]
+    found = linked_groups(spark.createDataFrame(links, "a string, b string")).collect()
+    assert sorted((r.node, r.group) for r in found) == [("a", "a"), ("b", "a"), ("d", "d")]
+
+
+def test_long_chains_take_little_more_than_one_pass(spark, monkeypatch):
+    names = list(range(300))
+    random.Random(3).shuffle(names)
+    links = spark.createDataFrame(list(zip(names, names[1:], strict=False)), "a long, b long")
+    rows, kept = [], groups._kept
+
+    def counted(*args):
+        rows.append((found := kept(*args)).count())
+        return found
+
+    monkeypatch.setattr(groups, "_kept", counted)
+    assert {r.group for r in linked_groups(links).collect()} == {0}
+    assert rows[0] == 598 and sum(rows) < 4 * rows[0]
+
+
 def test_spellings_of_a_business_are_told_from_branches(spark):
     rows = [
         ("a", "Harbor Books", "1497 Union Ave", "Halbrook", "FL"),
