Toxicity: work out the features of new words together

Symptom: op1_toxicity spent most of its CPU time in Python, over 500 seconds per input GB.
Evidence: In a profile of the scoring, more than half of the time went to the features of words not seen before: each was stripped and encoded many times and stored on its own.
Fix: New words are handled up to 10,000 at a time, column by column; each is stripped and encoded as a whole once. Features, scores and spans stay the same.
Effect: at 0.6 GB of input CPU 338 -> 293 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 2536 -> 1941 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 54 -> 42 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 189 -> 163 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -34,19 +34,31 @@ WIDTH = 1 + len(BEGINNINGS)
 _EDGE = re.compile(r"^[\W\d_]+|[\W\d_]+$")
 
 
+def _word(token: str) -> str:
+    """A token without the marks around it."""
+    return token if token.isalpha() else _EDGE.sub("", token)
+
+
 def spellings(token: str) -> list[str]:
     """A word without the marks around it, and its beginnings."""
-    word = _EDGE.sub("", token)
+    word = _word(token)
     return [word + "$", *(word[:n] for n in BEGINNINGS if n <= len(word))] if word else []
 
 
-def _slots(token: str) -> list[int]:
-    """Where the features of a token lie, padded with the empty slot 0; then those by which it
-    counts for the next token and for the one before."""
-    own = [1 + crc32(s.encode()) % (SLOTS - 1) for s in spellings(token)]
-    word = _EDGE.sub("", token).encode()
-    around = [1 + crc32(side + word) % (SLOTS - 1) for side in (b"<", b">")]
-    return own + [0] * (WIDTH - len(own)) + around
+def _slots(tokens: list[str]) -> np.ndarray:
+    """A row for each token: where the features of its :func:`spellings` lie, with the empty slot 0
+    for those it does not have; then those by which it counts for the next token and for the one before."""
+    words = [_word(token) for token in tokens]
+    whole = [word.encode() for word in words]
+    columns = [
+        [crc32(word + b"$") for word in whole],
+        *([crc32(word[:n].encode()) for word in words] for n in BEGINNINGS),
+        *([crc32(side + word) for word in whole] for side in (b"<", b">")),
+    ]
+    found = 1 + np.array(columns, np.int64).T % (SLOTS - 1)
+    missing = np.array([len(word) for word in words], np.int64)[:, None] < [1, *BEGINNINGS]
+    found[:, :WIDTH][missing] = 0
+    return found
 
 
 @dataclass
@@ -75,12 +87,13 @@ class Tokens:
         places = self.places
         if len(places) > self.max_words:
             places.clear()
-        new = set().union(*texts).difference(places)
+        new = list(set().union(*texts).difference(places))
         while len(places) + len(new) > len(self.slots):
             self.slots = np.concatenate([self.slots, np.zeros_like(self.slots)])
-        for token in new:
-            self.slots[len(places)] = _slots(token)
-            places[token] = len(places)
+        for at in range(0, len(new), 10_000):  # few at a time, so that little is held beside the slots
+            some, known = new[at : at + 10_000], len(places)
+            self.slots[known : known + len(some)] = _slots(some)
+            places.update(zip(some, range(known, known + len(some)), strict=True))
         rows = [places[token] for text in texts for token in text]
         return self.slots[: len(places)], np.array(rows, np.int64)
 

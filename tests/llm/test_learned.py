@@ -1,6 +1,7 @@
 """Learned scores on held-out documents, and the chain's marginals against enumeration."""
 
 from itertools import product
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -59,3 +60,18 @@ def test_spans_give_the_offsets_of_toxic_words(spark):
     row = toxicity.score_toxicity(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).first()
     assert row.score > 0.5
     assert any("blarghead" in text[s.start : s.end] for s in row.spans)
+
+
+def test_words_get_their_features_together():
+    odd = ["", "a", "(abc)", "straße!", "12", "日本語日本語日本", "e\u0301te", "x_y"]
+
+    def slots(token):
+        own = [1 + crc32(s.encode()) % (toxicity.SLOTS - 1) for s in toxicity.spellings(token)]
+        word = (toxicity.spellings(token) or ["$"])[0][:-1]
+        around = [1 + crc32((side + word).encode()) % (toxicity.SLOTS - 1) for side in "<>"]
+        return own + [0] * (toxicity.WIDTH - len(own)) + around
+
+    assert toxicity._slots(odd).tolist() == [slots(t) for t in odd]
+    texts = [[f"w{i}x" for i in range(12_000)], odd, [], odd]
+    found, rows = toxicity.Tokens().features(texts)
+    assert found[rows].tolist() == [slots(t) for text in texts for t in text]
